@@ -3,36 +3,264 @@
 Every function takes ``(spark, data_dir)``, where ``data_dir`` holds the
 Parquet tables described in :mod:`raintap.sources.tables`, and returns a lazy
 DataFrame. Jobs that must store tables write them under the session's shared
-checkpoint folder (see :mod:`raintap.operators.storage`) in a new folder per run.
+checkpoint folder (see :mod:`raintap.operators.storage`) in a new folder per
+run, and return the stored table read back.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from raintap.plans import rain_study
-from raintap.sources.tables import read_records, read_weather
+from raintap.operators.storage import new_table_path, store_and_reload
+from raintap.plans import approx, ingest, lines, network_days, quality, rain_study, shares, weather
+from raintap.sources.tables import read_records, read_responses, read_weather
+
+
+def _rw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_records(spark, data_dir), read_weather(spark, data_dir)
+
 
+def _stored(spark: SparkSession, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    return store_and_reload(df, new_table_path(spark, name), partition_by)
+
+
+# The study's headline analyses.
 
 def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rain_study.weekday_profile(read_records(spark, data_dir), read_weather(spark, data_dir))
+    return rain_study.weekday_profile(*_rw(spark, data_dir))
 
 
 def rain_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rain_study.rain_impact(read_records(spark, data_dir), read_weather(spark, data_dir))
+    return rain_study.rain_impact(*_rw(spark, data_dir))
 
 
 def rain_impact_by_service_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rain_study.rain_impact_by_service_day(read_records(spark, data_dir), read_weather(spark, data_dir))
+    return rain_study.rain_impact_by_service_day(*_rw(spark, data_dir))
 
 
 def rain_impact_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rain_study.rain_impact_by_category(read_records(spark, data_dir), read_weather(spark, data_dir))
+    return rain_study.rain_impact_by_category(*_rw(spark, data_dir))
 
 
 def top_lines_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rain_study.top_lines_by_year(read_records(spark, data_dir), read_weather(spark, data_dir))
+    return rain_study.top_lines_by_year(*_rw(spark, data_dir))
 
 
 def top_lines_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rain_study.top_lines_all_years(read_records(spark, data_dir), read_weather(spark, data_dir))
+    return rain_study.top_lines_all_years(*_rw(spark, data_dir))
+
+
+# Network daily totals and what they depend on.
+
+def daily_network_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network_days.daily_network_totals(*_rw(spark, data_dir))
+
+
+def weekday_weekend_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network_days.weekday_weekend_comparison(read_records(spark, data_dir))
+
+
+def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network_days.seasonal_profile(read_records(spark, data_dir))
+
+
+def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network_days.monthly_totals(read_records(spark, data_dir))
+
+
+def weekday_profile_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network_days.weekday_profile_by_year(read_records(spark, data_dir))
+
+
+def rolling_7day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network_days.rolling_7day_totals(read_records(spark, data_dir))
+
+
+def anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network_days.anomaly_days(read_records(spark, data_dir))
+
+
+def approx_daily_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network_days.approx_daily_total_quantiles(read_records(spark, data_dir))
+
+
+def rain_impact_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network_days.rain_impact_by_year(*_rw(spark, data_dir))
+
+
+def rain_impact_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network_days.rain_impact_by_weekday(*_rw(spark, data_dir))
+
+
+def temperature_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network_days.temperature_impact(*_rw(spark, data_dir))
+
+
+def wind_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network_days.wind_impact(*_rw(spark, data_dir))
+
+
+def unmatched_fact_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network_days.unmatched_fact_days(*_rw(spark, data_dir))
+
+
+# Lines.
+
+def line_activity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lines.line_activity_periods(read_records(spark, data_dir))
+
+
+def line_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lines.line_gaps(read_records(spark, data_dir))
+
+
+def line_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lines.line_renames(read_records(spark, data_dir))
+
+
+def top_lines_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lines.top_lines_per_category(read_records(spark, data_dir))
+
+
+def line_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lines.line_category_mix(read_records(spark, data_dir))
+
+
+def line_year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stored(spark, "line_year_pivot", lines.line_year_pivot(read_records(spark, data_dir)))
+
+
+def line_year_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lines.line_year_growth(read_records(spark, data_dir))
+
+
+def top_lines_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lines.top_lines_per_year(read_records(spark, data_dir))
+
+
+def rain_impact_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lines.rain_impact_by_line(*_rw(spark, data_dir))
+
+
+# Yearly totals and shares.
+
+def yearly_network_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shares.yearly_network_totals(read_records(spark, data_dir))
+
+
+def category_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shares.category_share_by_year(read_records(spark, data_dir))
+
+
+def operator_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shares.operator_share_by_year(read_records(spark, data_dir))
+
+
+def weekday_profile_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shares.weekday_profile_by_category(read_records(spark, data_dir))
+
+
+# Data quality.
+
+def file_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.file_totals(read_records(spark, data_dir))
+
+
+def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stored(spark, "quarantine_bad_records", ingest.quarantine_bad_records(read_records(spark, data_dir)))
+
+
+def repeated_weather_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.repeated_weather_dates(read_weather(spark, data_dir))
+
+
+def repeated_record_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.repeated_record_keys(read_records(spark, data_dir))
+
+
+def exact_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.exact_duplicate_rows(read_records(spark, data_dir))
+
+
+def weather_coverage_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.weather_coverage_by_year(read_weather(spark, data_dir))
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.null_profile(read_records(spark, data_dir))
+
+
+def unreadable_counts_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unreadable_counts_by_file(read_records(spark, data_dir))
+
+
+def malformed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.malformed_days(read_records(spark, data_dir))
+
+
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.label_variants(read_records(spark, data_dir))
+
+
+def code_format_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.code_format_drift(read_records(spark, data_dir))
+
+
+# Weather.
+
+def clean_weather_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weather.clean_weather_days(read_weather(spark, data_dir))
+
+
+def monthly_rain_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weather.monthly_rain_climatology(read_weather(spark, data_dir))
+
+
+def weather_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weather.weather_order_ids(read_responses(spark, data_dir))
+
+
+# Building and storing tables.
+
+def ingest_joined_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = new_table_path(spark, "joined")
+    return ingest.ingest_joined_table(*_rw(spark, data_dir), path).joined
+
+
+def joined_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    records, wx = _rw(spark, data_dir)
+    joined = ingest.joined_records(records, wx)
+    total = ingest.row_count_audit(records, wx).where("stage = 'joined'").first()["row_count"]
+    return _stored(spark, "joined_sample", ingest.sample_rows(joined, ingest.SAMPLE_ROWS, total))
+
+
+def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.row_count_audit(*_rw(spark, data_dir))
+
+
+def partitioned_joined_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.partitioned_joined_table(*_rw(spark, data_dir), new_table_path(spark, "joined_by_year"))
+
+
+def canonical_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stored(spark, "canonical_records", ingest.canonical_records(read_records(spark, data_dir)))
+
+
+# Estimates.
+
+def approx_distinct_lines_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_lines_per_year(read_records(spark, data_dir))
+
+
+def approx_distinct_record_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_record_keys(read_records(spark, data_dir))
+
+
+def approx_top_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_lines(read_records(spark, data_dir))
+
+
+def sampled_yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.sampled_yearly_totals(read_records(spark, data_dir))

@@ -91,10 +91,12 @@ def with_share(df: DataFrame, partition: Sequence[str], value: str = "total_vali
     partition is never gathered into one task. NULL partition keys join as
     values.
     """
-    totals = df.groupBy(*partition).agg(F.sum(value).alias("_partition_total"))
+    keys = {c: f"_partition_{i}" for i, c in enumerate(partition)}
+    totals = df.groupBy(*[F.col(c).alias(k) for c, k in keys.items()]).agg(
+        F.sum(value).alias("_partition_total"))
     totals = bounded_broadcast(totals, max_rows)
-    cond = [df[c].eqNullSafe(totals[c]) for c in partition]
-    joined = df.join(totals, cond, "left").drop(*[totals[c] for c in partition])
+    cond = [F.col(c).eqNullSafe(F.col(k)) for c, k in keys.items()]
+    joined = df.join(totals, cond, "left")
     share = F.when(F.col("_partition_total") != 0,
                    F.col(value).cast("double") / F.col("_partition_total").cast("double"))
-    return joined.withColumn(name, share).drop("_partition_total")
+    return joined.select(*df.columns, share.alias(name))
