@@ -14,8 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from raintap.operators.storage import new_table_path, store_and_reload
-from raintap.plans import approx, ingest, lines, network_days, quality, rain_study, shares, weather
-from raintap.sources.tables import read_records, read_responses, read_weather
+from raintap.plans import approx, ingest, landed, lines, network_days, quality, rain_study, shares, weather
+from raintap.sources.tables import read_landed, read_records, read_responses, read_weather
 
 
 def _rw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -264,3 +264,27 @@ def approx_top_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.sampled_yearly_totals(read_records(spark, data_dir))
+
+
+# Landed archives.
+
+def scan_zip_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landed.scan_zip_members(read_landed(spark, data_dir))
+
+
+def fact_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landed.fact_file_headers(read_landed(spark, data_dir))
+
+
+def landed_layout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landed.landed_layout_report(read_landed(spark, data_dir))
+
+
+def ingest_landed_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = new_table_path(spark, "landed_records")
+    return landed.ingest_landed_archives(read_landed(spark, data_dir), path).records
+
+
+def reconcile_landed_with_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = landed.landed_records(read_landed(spark, data_dir)).records
+    return landed.reconcile_landed_with_records(rows, read_records(spark, data_dir))
