@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from raintap.operators.storage import new_table_path, store_and_reload
-from raintap.plans import approx, ingest, landed, lines, network_days, quality, rain_study, shares, weather
+from raintap.plans import approx, ingest, landed, lines, maintenance, network_days, quality, rain_study, shares, weather
 from raintap.sources.tables import read_landed, read_records, read_responses, read_weather
 
 
@@ -288,3 +288,14 @@ def ingest_landed_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_landed_with_records(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = landed.landed_records(read_landed(spark, data_dir)).records
     return landed.reconcile_landed_with_records(rows, read_records(spark, data_dir))
+
+
+# Stored records tables.
+
+def upsert_revised_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = new_table_path(spark, "current_records")
+    return maintenance.upsert_revised_records(read_records(spark, data_dir), table, f"{table}-staging")
+
+
+def incremental_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return maintenance.incremental_file_ingest(read_records(spark, data_dir), new_table_path(spark, "records"))
