@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from raintap.operators.storage import new_table_path, store_and_reload
 from raintap.plans import approx, ingest, landed, lines, maintenance, network_days, quality, rain_study, shares, weather
-from raintap.sources.tables import read_landed, read_records, read_responses, read_weather
+from raintap.sources.tables import RECORDS, as_glob, read_landed, read_records, read_responses, read_weather, table_path
+from raintap.streaming import records as streams
 
 
 def _rw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -299,3 +300,42 @@ def upsert_revised_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.incremental_file_ingest(read_records(spark, data_dir), new_table_path(spark, "records"))
+
+
+# Streams over the published rows. The records table's files are the stream source; a
+# deployment points the same jobs at the folder where new file versions land.
+
+def _record_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = table_path(data_dir, RECORDS)
+    schema = spark.read.parquet(path).schema
+    return streams.record_stream(spark, as_glob(path), schema, files_per_batch=1)
+
+
+def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = new_table_path(spark, name)
+    return base, f"{base}-checkpoint"
+
+
+def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_paths(spark, "stream_daily_totals")
+    return streams.stream_daily_totals(_record_source(spark, data_dir), out, ckpt)
+
+
+def stream_joined_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_paths(spark, "stream_joined_records")
+    return streams.stream_joined_records(_record_source(spark, data_dir), read_weather(spark, data_dir), out, ckpt)
+
+
+def stream_latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_paths(spark, "stream_latest_records")
+    return streams.stream_latest_records(_record_source(spark, data_dir), out, ckpt)
+
+
+def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_paths(spark, "stream_late_rows")
+    return streams.stream_late_rows(_record_source(spark, data_dir), out, ckpt)
+
+
+def stream_weekly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_paths(spark, "stream_weekly_windows")
+    return streams.stream_weekly_windows(_record_source(spark, data_dir), out, ckpt)

@@ -37,6 +37,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def as_glob(path: str) -> str:
+    """``path`` as a one-element glob, which the file stream source accepts for a single file."""
+    head, _, name = path.rstrip("/").rpartition("/")
+    return f"{head}/{{{name}}}"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
