@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from raintap.operators.storage import new_table_path, store_and_reload
-from raintap.plans import approx, ingest, landed, lines, maintenance, network_days, quality, rain_study, shares, weather
+from raintap.plans import approx, ingest, landed, lines, maintenance, models, network_days, quality, rain_study, shares, weather
 from raintap.sources.tables import RECORDS, as_glob, read_landed, read_records, read_responses, read_weather, table_path
 from raintap.streaming import records as streams
 
@@ -339,3 +339,25 @@ def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_weekly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _stream_paths(spark, "stream_weekly_windows")
     return streams.stream_weekly_windows(_record_source(spark, data_dir), out, ckpt)
+
+
+def line_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lines.line_identity_groups(read_records(spark, data_dir))
+
+
+# Models.
+
+def rain_effect_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.rain_effect_regression(*_rw(spark, data_dir))
+
+
+def daily_ridership_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.daily_ridership_model(*_rw(spark, data_dir))
+
+
+def line_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.line_profile_clusters(read_records(spark, data_dir))
+
+
+def line_day_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.line_day_model(*_rw(spark, data_dir))

@@ -18,6 +18,8 @@ from raintap.operators.aggregates import (
     top_k_ranked,
     with_share,
 )
+from raintap.functions.cleaning import normalized_label
+from raintap.operators.graph import bipartite_components
 from raintap.operators.joins import join_on_day, weather_by_day
 from raintap.plans.rain_study import line_year_sums
 from raintap.plans.records import cleaned_records
@@ -201,3 +203,23 @@ SELECT code_stif_ligne, libelle_ligne,
 FROM ld LEFT JOIN wday ON ld.day = wday.wday
 GROUP BY 1, 2
 """
+
+
+def line_identity_groups(records: DataFrame) -> DataFrame:
+    """Line codes grouped into one line when they share a label (trimmed, spaces collapsed, lower-cased).
+
+    Codes and labels are the two sides of a graph whose edges are the records
+    having both; groups are its connected components, named by their
+    smallest code. Codes that never carry a label form groups of their own.
+    """
+    codes = records.where(F.col("code_stif_ligne").isNotNull()).select("code_stif_ligne").distinct()
+    edges = records.select("code_stif_ligne", normalized_label("libelle_ligne").alias("label"))
+    code_comp, label_comp = bipartite_components(edges, "code_stif_ligne", "label")
+    n_codes = code_comp.groupBy("component").agg(F.count(F.lit(1)).alias("n_codes"))
+    n_labels = label_comp.groupBy("component").agg(F.count(F.lit(1)).alias("n_labels"))
+    groups = (code_comp.join(n_codes, "component").join(n_labels, "component")
+              .select("code_stif_ligne", F.col("component").alias("group_id"), "n_codes", "n_labels"))
+    alone = codes.join(groups, "code_stif_ligne", "left_anti").select(
+        "code_stif_ligne", F.col("code_stif_ligne").alias("group_id"),
+        F.lit(1).cast("bigint").alias("n_codes"), F.lit(0).cast("bigint").alias("n_labels"))
+    return groups.unionByName(alone)
