@@ -79,7 +79,7 @@ def bind_by_header(lines: DataFrame, headers: DataFrame,
     joined = data.join(h, (data["path"] == h["h_path"]) & (data["member"] == h["h_member"]))
     joined = joined.withColumn("fields", split_fields("line", "delimiter"))
     bound = [F.when(F.array_position("columns", n) > 0,
-                    F.element_at("fields", F.array_position("columns", n).cast("int")))
+                    F.try_element_at("fields", F.array_position("columns", n).cast("int")))
              .alias(n.lower()) for n in names]
     return joined.select("path", "member", "line_no", *bound,
                          F.size("fields").alias("n_fields"), F.size("columns").alias("n_header"))
