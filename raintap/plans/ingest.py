@@ -79,9 +79,11 @@ def ingest_joined_table(records: DataFrame, weather: DataFrame, path: str,
     earlier version; store a sample of at most ``sample_size`` rows at ``path-sample``
     and the row-count audit at ``path-audit``."""
     joined = store_and_reload(joined_records(records, weather), path)
-    audit = store_and_reload(row_count_audit(records, weather), f"{path}-audit")
-    total = audit.where(F.col("stage") == "joined").first()["row_count"]
-    sample = store_and_reload(sample_rows(joined, sample_size, total), f"{path}-sample")
+    # Row counts of Parquet tables come from file footers, without reading the rows.
+    counts = [("records", records.count()), ("weather", weather.count()), ("joined", joined.count())]
+    audit = store_and_reload(records.sparkSession.createDataFrame(counts, "stage string, row_count bigint"),
+                             f"{path}-audit")
+    sample = store_and_reload(sample_rows(joined, sample_size, counts[2][1]), f"{path}-sample")
     return JoinedTable(joined, sample, audit, path, f"{path}-sample")
 
 

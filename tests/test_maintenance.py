@@ -44,11 +44,11 @@ def test_merge_is_idempotent_and_order_free(spark, scratch):
     # Newest rows first, then the older ones, then everything again.
     first = df.where(F.col("published_at") == T2)
     second = df.where(F.col("published_at") == T1)
-    maintenance.upsert_revised_records(first, table, f"{scratch}/s1", buckets=4)
-    maintenance.upsert_revised_records(second, table, f"{scratch}/s2", buckets=4)
-    after_two = rows(spark.read.parquet(table).drop("key_bucket"))
-    maintenance.upsert_revised_records(df, table, f"{scratch}/s3", buckets=4)
-    again = rows(spark.read.parquet(table).drop("key_bucket"))
+    maintenance.upsert_revised_records(first, table, f"{scratch}/s1")
+    maintenance.upsert_revised_records(second, table, f"{scratch}/s2")
+    after_two = rows(spark.read.parquet(table).drop("key_partition"))
+    maintenance.upsert_revised_records(df, table, f"{scratch}/s3")
+    again = rows(spark.read.parquet(table).drop("key_partition"))
     assert after_two == expected and again == expected
 
 
