@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from raintap.functions.cleaning import service_day, validation_count
 from raintap.operators.storage import store_and_reload
-from raintap.sources.archives import archive_lines, archive_members
+from raintap.sources.archives import archive_lines, archive_members, text_file_lines
 from raintap.sources.delimited import (
     bind_by_header,
     canonical_fact_rows,
@@ -103,3 +103,15 @@ def reconcile_landed_with_records(landed_rows: DataFrame, records: DataFrame) ->
         F.sum(F.when(F.col("side") == "landed", F.col("n").cast("bigint"))).alias("landed_total"),
         F.sum(F.when(F.col("side") == "records", F.col("n").cast("bigint"))).alias("records_total"))
     return out.withColumn("difference", F.col("landed_total") - F.col("records_total"))
+
+
+def fact_text_files(files: DataFrame) -> LandedIngest:
+    """Canonical fact rows of extracted quarterly files (a binary-file listing), plus misshapen lines.
+
+    Loose files beside the year folders are read like the others; select the
+    fact files when listing (``binary_listing(folder, glob="*NB_SURFACE.txt")``)
+    so hourly-profile files are never opened.
+    """
+    lines = text_file_lines(files)
+    bound = bind_by_header(lines, member_headers(lines))
+    return LandedIngest(canonical_fact_rows(bound), misshapen_lines(bound))

@@ -64,6 +64,37 @@ def _member_lines(zf: zipfile.ZipFile, name: str) -> Iterator[tuple[int, str]]:
             yield no, line
 
 
+def _text_lines(content: bytes) -> Iterator[tuple[int, str]]:
+    """Numbered lines of a plain text file, with the same rules as archive members."""
+    buf = io.BytesIO(content)
+    try:
+        content.decode("utf-8")
+        encoding = "utf-8"
+    except UnicodeDecodeError:
+        encoding = "iso-8859-1"
+    text = io.TextIOWrapper(buf, encoding=encoding, newline="\n")
+    for no, line in enumerate(text, start=1):
+        if line.endswith("\n"):
+            line = line[:-1]
+            if line.endswith("\r"):
+                line = line[:-1]
+        yield no, line
+
+
+def _plain_lines_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    buf: list[tuple[str, str, int, str]] = []
+    for pdf in batches:
+        for path, content in zip(pdf["path"], pdf["content"]):
+            name = path.rsplit("/", 1)[-1]
+            for no, line in _text_lines(bytes(content or b"")):
+                buf.append((path, name, no, line))
+                if len(buf) >= LINES_PER_BATCH:
+                    yield pd.DataFrame(buf, columns=["path", "member", "line_no", "line"])
+                    buf = []
+    if buf:
+        yield pd.DataFrame(buf, columns=["path", "member", "line_no", "line"])
+
+
 def _lines_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     buf: list[tuple[str, str, int, str]] = []
     for pdf in batches:
@@ -115,6 +146,15 @@ def archive_lines(landed: DataFrame) -> DataFrame:
     return files.mapInPandas(_lines_of, LINE_SCHEMA)
 
 
+def text_file_lines(files: DataFrame) -> DataFrame:
+    """One row per line of plain text files (a binary-file listing): ``(path, member, line_no, line)``.
+
+    ``member`` is the file's name, so extracted fact files go through the same
+    header-bound parsing as archive members.
+    """
+    return _spread(files.select("path", "content")).mapInPandas(_plain_lines_of, LINE_SCHEMA)
+
+
 def archive_members(landed: DataFrame) -> DataFrame:
     """One row per archive member and per landed file that is not an archive (``member`` NULL).
 

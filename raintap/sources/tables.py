@@ -16,6 +16,7 @@ filters of whatever query consumes them down to the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RECORDS = "validation_records"
 WEATHER = "weather_obs"
@@ -61,3 +62,29 @@ def read_landed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, RESPONSES)
+
+
+# Columns of a station's yearly observation file, all kept as text.
+WEATHER_FILE_COLUMNS = ("poste", "date", "rr", "tn", "tx", "tm", "um", "ffm")
+
+
+def read_weather_files(spark: SparkSession, paths: str | list[str], null_value: str | None = None) -> DataFrame:
+    """Station files (``;``-separated, header line, decimal commas) as weather rows, all text.
+
+    Columns are bound by header name, case ignored; ``file_name`` is the name
+    of the file each row came from. Blank fields stay empty strings unless
+    ``null_value`` names the text that stands for a missing value.
+    """
+    reader = (spark.read.option("sep", ";").option("header", True).option("inferSchema", False)
+              .option("recursiveFileLookup", True))
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
+    df = reader.csv(paths)
+    lower = {c.lower().strip(): c for c in df.columns}
+    def text(c: str):
+        value = F.col(f"`{lower[c]}`")
+        # Spark's CSV reader gives NULL for an empty unquoted field; a file cannot say NULL otherwise.
+        return F.coalesce(value, F.lit("")) if null_value is None else value
+
+    cols = [text(c).alias(c) if c in lower else F.lit(None).cast("string").alias(c) for c in WEATHER_FILE_COLUMNS]
+    return df.select(*cols, F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"))
