@@ -36,7 +36,8 @@ def row_count_audit(records: DataFrame, weather: DataFrame) -> DataFrame:
     itself is never built; it exceeds the records count exactly when a weather
     date repeats.
     """
-    per_day = records.groupBy(service_day("jour").alias("date_parsed")).agg(F.count(F.lit(1)).alias("k"))
+    per_text = records.groupBy("jour").agg(F.count(F.lit(1)).alias("k"))
+    per_day = per_text.groupBy(service_day("jour").alias("date_parsed")).agg(F.sum("k").alias("k"))
     weighted = with_join_weight(per_day, weather)
     recs = per_day.agg(F.sum("k").alias("row_count")).select(F.lit("records").alias("stage"), "row_count")
     wx = weather.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("weather").alias("stage"), "row_count")

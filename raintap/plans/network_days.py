@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raintap.functions.cleaning import RAIN_SPLITS, rain_bucket
-from raintap.operators.aggregates import group_sum, mean_of_totals
+from raintap.operators.aggregates import mean_of_totals
 from raintap.operators.joins import bounded_broadcast, join_on_day, weather_by_day
-from raintap.plans.records import cleaned_records
+from raintap.plans.records import day_sums
 from raintap.plans.sql import DAILY_CTE, RECORDS_CTE, WEATHER_CTE, with_ctes
 
 # Daily mean temperature bands in degrees C: (upper bound, name), checked in order; 'hot' above.
@@ -34,8 +34,7 @@ ANOMALY_Z = 3.0
 
 def daily_totals(records: DataFrame) -> DataFrame:
     """``(date_parsed, total_validations, n_records)`` per readable service day."""
-    facts = cleaned_records(records).where(F.col("date_parsed").isNotNull())
-    return group_sum(facts, ["date_parsed"], count_name="n_records")
+    return day_sums(records).where(F.col("date_parsed").isNotNull())
 
 
 def daily_with_weather(records: DataFrame, weather: DataFrame,

@@ -32,7 +32,7 @@ from raintap.operators.aggregates import (
     year_columns,
 )
 from raintap.operators.joins import join_on_day, weather_rows
-from raintap.plans.records import cleaned_records, with_join_weight
+from raintap.plans.records import cleaned_records, day_sums, with_join_weight
 from raintap.plans.sql import JOINED_CTE, RECORDS_CTE, WEATHER_CTE, with_ctes
 
 # Years added into the ranking total of the original line report (2024 is shown but not totalled).
@@ -41,8 +41,7 @@ RANKED_YEARS = tuple(range(2016, 2024))
 
 def weekday_profile(records: DataFrame, weather: DataFrame) -> DataFrame:
     """Mean daily validations per weekday (1 = Sunday); NULL-day records form one day."""
-    daily = group_sum(cleaned_records(records), ["date_parsed"])
-    daily = with_join_weight(daily, weather)
+    daily = with_join_weight(day_sums(records), weather)
     daily = daily.select(
         F.dayofweek("date_parsed").alias("day_of_week"),
         (F.col("total_validations") * F.col("weight")).alias("total_validations"),
@@ -53,7 +52,7 @@ def weekday_profile(records: DataFrame, weather: DataFrame) -> DataFrame:
 def _rain_groups(records: DataFrame, weather: DataFrame, keys: Sequence[str],
                  group_day: str, splits: Sequence[float]) -> DataFrame:
     """Per (group day, rain level, *keys): sum of counts over the joined rows."""
-    daily = group_sum(cleaned_records(records), ["date_parsed", *keys])
+    daily = day_sums(records, by_category="categorie_clean" in keys)
     wx = weather_rows(weather).select("weather_day", "date", "mm")
     joined = join_on_day(daily, wx)
     joined = joined.withColumn(

@@ -28,6 +28,27 @@ def cleaned_records(records: DataFrame) -> DataFrame:
     })
 
 
+def day_sums(records: DataFrame, by_category: bool = False) -> DataFrame:
+    """Per service day (and canonical category): ``total_validations`` and ``n_records``.
+
+    Rows are first summed per raw day text (and raw category), then the few
+    thousand distinct texts are parsed and summed again. Each text maps to one
+    day, so the result is the same as parsing every row, while the strict
+    date parser runs once per distinct text instead of once per fact row.
+    Unreadable days form one NULL day.
+    """
+    raw = ["jour", "categorie_titre"] if by_category else ["jour"]
+    by_text = records.groupBy(*raw).agg(
+        F.sum(validation_count("nb_vald").cast("bigint")).alias("total_validations"),
+        F.count(F.lit(1)).alias("n_records"))
+    keys = [service_day("jour").alias("date_parsed")]
+    if by_category:
+        keys.append(canonical_category("categorie_titre").alias("categorie_clean"))
+    return by_text.groupBy(*keys).agg(
+        F.sum("total_validations").alias("total_validations"),
+        F.sum("n_records").alias("n_records"))
+
+
 def joined_records(records: DataFrame, weather: DataFrame) -> DataFrame:
     """Every fact row with the ``date`` and ``rr`` of each weather row of its day.
 

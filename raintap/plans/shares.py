@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raintap.operators.aggregates import group_sum, mean_of_totals, with_share
-from raintap.plans.records import cleaned_records
+from raintap.plans.records import cleaned_records, day_sums
 from raintap.plans.sql import RECORDS_CTE, with_ctes
 
 
@@ -41,7 +41,7 @@ def operator_share_by_year(records: DataFrame) -> DataFrame:
 
 def weekday_profile_by_category(records: DataFrame) -> DataFrame:
     """Mean daily validations per weekday (1 = Sunday) within each canonical category."""
-    cat_days = group_sum(_dated(records), ["categorie_clean", "date_parsed"])
+    cat_days = day_sums(records, by_category=True).where(F.col("date_parsed").isNotNull())
     cat_days = cat_days.withColumn("day_of_week", F.dayofweek("date_parsed"))
     return mean_of_totals(cat_days, ["categorie_clean", "day_of_week"])
 
