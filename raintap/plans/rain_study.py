@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from raintap.functions.cleaning import RAIN_SPLITS, rain_bucket
+from raintap.functions.cleaning import RAIN_SPLITS, rain_bucket, validation_count
 from raintap.operators.aggregates import (
     STUDY_YEARS,
     group_sum,
@@ -32,7 +32,7 @@ from raintap.operators.aggregates import (
     year_columns,
 )
 from raintap.operators.joins import join_on_day, weather_rows
-from raintap.plans.records import cleaned_records, day_sums, with_join_weight
+from raintap.plans.records import day_lookup, day_sums, with_day, with_join_weight
 from raintap.plans.sql import JOINED_CTE, RECORDS_CTE, WEATHER_CTE, with_ctes
 
 # Years added into the ranking total of the original line report (2024 is shown but not totalled).
@@ -88,14 +88,12 @@ def line_year_sums(records: DataFrame, weather: DataFrame | None,
 
     With ``weather`` given, each fact row counts as often as it appears in the
     row-level join; without it, once. Rows with an unreadable day add to no
-    year but keep their line in the result.
+    year but keep their line in the result. Days come from a lookup of the
+    distinct day texts, so no fact row is date-parsed.
     """
-    facts = cleaned_records(records).select("code_stif_ligne", "libelle_ligne", "date_parsed", "n")
-    if weather is not None:
-        facts = with_join_weight(facts, weather)
-        value = F.col("n").cast("bigint") * F.col("weight")
-    else:
-        value = F.col("n").cast("bigint")
+    facts = records.select("code_stif_ligne", "libelle_ligne", "jour", validation_count("nb_vald").alias("n"))
+    facts = with_day(facts, day_lookup(records, weather))
+    value = F.col("n").cast("bigint") * F.col("weight")
     return facts.groupBy("code_stif_ligne", "libelle_ligne").agg(
         *year_columns(value, F.year("date_parsed"), years, zero_filled))
 

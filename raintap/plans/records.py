@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raintap.functions.cleaning import canonical_category, service_day, validation_count
-from raintap.operators.joins import join_on_day, weather_by_day, weather_rows
+from raintap.operators.joins import bounded_broadcast, join_on_day, weather_by_day, weather_rows
 from raintap.sources.tables import RECORD_COLUMNS
 
 # Columns of the joined table: the day, the nine fact columns, then the weather date and rainfall.
@@ -49,6 +49,26 @@ def day_sums(records: DataFrame, by_category: bool = False) -> DataFrame:
         F.sum("n_records").alias("n_records"))
 
 
+def day_lookup(records: DataFrame, weather: DataFrame | None = None) -> DataFrame:
+    """``(jour, date_parsed, weight)`` for every distinct day text of ``records``.
+
+    Joining facts to this table on the raw text replaces per-row date parsing
+    by a hash lookup; ``weight`` is how many times a row of that day appears
+    in the row-level join to ``weather`` (1 without weather). The table has one
+    row per distinct text and is broadcast only after its size is checked.
+    """
+    days = records.select("jour").distinct().withColumn("date_parsed", service_day("jour"))
+    if weather is None:
+        return days.withColumn("weight", F.lit(1).cast("bigint"))
+    return with_join_weight(days, weather)
+
+
+def with_day(facts: DataFrame, lookup: DataFrame) -> DataFrame:
+    """``facts`` with ``date_parsed`` and ``weight`` from a :func:`day_lookup` table (NULL text matches NULL)."""
+    small = bounded_broadcast(lookup.withColumnRenamed("jour", "_lookup_jour"))
+    return facts.join(small, facts["jour"].eqNullSafe(small["_lookup_jour"]), "left").drop("_lookup_jour")
+
+
 def joined_records(records: DataFrame, weather: DataFrame) -> DataFrame:
     """Every fact row with the ``date`` and ``rr`` of each weather row of its day.
 
