@@ -22,7 +22,7 @@ from raintap.functions.cleaning import normalized_label
 from raintap.operators.graph import bipartite_components
 from raintap.operators.joins import join_on_day, weather_by_day
 from raintap.plans.rain_study import line_year_sums
-from raintap.plans.records import cleaned_records
+from raintap.plans.records import cleaned_records, dated_records
 from raintap.plans.sql import DAILY_CTE, RECORDS_CTE, WEATHER_CTE, with_ctes
 
 LINE = ("code_stif_ligne", "libelle_ligne")
@@ -32,12 +32,12 @@ MIN_GAP_DAYS = 7
 
 
 def _dated(records: DataFrame) -> DataFrame:
-    return cleaned_records(records).where(F.col("date_parsed").isNotNull())
+    return dated_records(records).where(F.col("date_parsed").isNotNull())
 
 
 def line_activity_periods(records: DataFrame) -> DataFrame:
     """First and last service day, active days and total validations of every line."""
-    per_day = group_sum(cleaned_records(records), [*LINE, "date_parsed"])
+    per_day = group_sum(dated_records(records), [*LINE, "date_parsed"])
     return per_day.groupBy(*LINE).agg(
         F.min("date_parsed").alias("first_day"),
         F.max("date_parsed").alias("last_day"),
@@ -63,7 +63,7 @@ def line_gaps(records: DataFrame, min_days: int = MIN_GAP_DAYS) -> DataFrame:
 
 def line_renames(records: DataFrame) -> DataFrame:
     """Labels of codes published under two or more labels, with each label's period."""
-    facts = cleaned_records(records).where(F.col("code_stif_ligne").isNotNull())
+    facts = dated_records(records).where(F.col("code_stif_ligne").isNotNull())
     pairs = facts.groupBy(*LINE).agg(
         F.min("date_parsed").alias("first_day"),
         F.max("date_parsed").alias("last_day"),

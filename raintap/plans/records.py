@@ -28,6 +28,19 @@ def cleaned_records(records: DataFrame) -> DataFrame:
     })
 
 
+def dated_records(records: DataFrame) -> DataFrame:
+    """:func:`cleaned_records` with the day taken from a lookup of distinct day texts.
+
+    Same columns and values; the strict date parser runs once per distinct
+    text instead of once per fact row.
+    """
+    facts = with_day(records, day_lookup(records)).drop("weight")
+    return facts.withColumns({
+        "n": validation_count("nb_vald"),
+        "categorie_clean": canonical_category("categorie_titre"),
+    })
+
+
 def day_sums(records: DataFrame, by_category: bool = False) -> DataFrame:
     """Per service day (and canonical category): ``total_validations`` and ``n_records``.
 

@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raintap.operators.aggregates import group_sum, mean_of_totals, with_share
-from raintap.plans.records import cleaned_records, day_sums
+from raintap.plans.records import dated_records, day_sums
 from raintap.plans.sql import RECORDS_CTE, with_ctes
 
 
 def _dated(records: DataFrame) -> DataFrame:
-    return (cleaned_records(records).where(F.col("date_parsed").isNotNull())
+    return (dated_records(records).where(F.col("date_parsed").isNotNull())
             .withColumn("year", F.year("date_parsed")))
 
 
 def yearly_network_totals(records: DataFrame) -> DataFrame:
     """Per year (NULL for unreadable days): validations, service days, active lines, records."""
-    facts = cleaned_records(records).withColumn("year", F.year("date_parsed"))
+    facts = dated_records(records).withColumn("year", F.year("date_parsed"))
     return facts.groupBy("year").agg(
         F.sum(F.col("n").cast("bigint")).alias("total_validations"),
         F.countDistinct("date_parsed").alias("num_days"),
