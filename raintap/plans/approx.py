@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raintap.operators.aggregates import group_sum
-from raintap.plans.records import cleaned_records
+from raintap.plans.records import cleaned_records, dated_records
 from raintap.plans.sql import RECORDS_CTE, with_ctes
 from raintap.sources.tables import RECORD_KEY
 
@@ -33,7 +33,7 @@ def approx_distinct(col, lg_k: int):
 
 def approx_distinct_lines_per_year(records: DataFrame, lg_k: int = LINES_LG_K) -> DataFrame:
     """Estimated distinct non-NULL line codes with records, per year of readable days."""
-    facts = cleaned_records(records).where(F.col("date_parsed").isNotNull())
+    facts = dated_records(records).where(F.col("date_parsed").isNotNull())
     return facts.groupBy(F.year("date_parsed").alias("year")).agg(
         approx_distinct(F.col("code_stif_ligne"), lg_k).alias("distinct_lines"))
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from raintap.functions.cleaning import service_day
 from raintap.operators.storage import store_and_reload, write_parquet
 from raintap.plans.quality import bad_records
-from raintap.plans.records import cleaned_records, joined_records, with_join_weight
+from raintap.plans.records import dated_records, joined_records, with_join_weight
 from raintap.plans.sql import RECORDS_CTE, WEATHER_CTE, JOINED_CTE, with_ctes
 
 # Row bound of the development sample written beside the joined table.
@@ -103,7 +103,7 @@ def partitioned_joined_table(records: DataFrame, weather: DataFrame, path: str)
 
 def canonical_records(records: DataFrame) -> DataFrame:
     """Typed, cleaned records beside the raw line identity, one per fact row."""
-    c = cleaned_records(records)
+    c = dated_records(records)
     return c.select(
         "date_parsed", F.col("n").alias("nb_validation_clean"), "categorie_clean",
         F.year("date_parsed").alias("annee"), F.dayofweek("date_parsed").alias("day_of_week"),

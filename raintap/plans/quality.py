@@ -22,6 +22,7 @@ from raintap.functions.cleaning import (
     validation_count,
     weather_day,
 )
+from raintap.plans.records import day_lookup, with_day
 from raintap.sources.tables import RECORD_COLUMNS, RECORD_KEY
 from raintap.plans.sql import RECORDS_CTE, with_ctes
 
@@ -36,7 +37,8 @@ def _distinct_with_null(c: str):
 
 def file_totals(records: DataFrame) -> DataFrame:
     """Rows, validations, day range, unreadable days and lines of each published file version."""
-    facts = records.withColumns({"day": service_day("jour"), "n": validation_count("nb_vald")})
+    facts = with_day(records, day_lookup(records)).withColumnRenamed("date_parsed", "day") \
+        .withColumn("n", validation_count("nb_vald"))
     return facts.groupBy("file_name", "published_at").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum(F.col("n").cast("bigint")).alias("total_validations"),
@@ -48,9 +50,10 @@ def file_totals(records: DataFrame) -> DataFrame:
 
 def bad_records(records: DataFrame) -> DataFrame:
     """Fact rows whose day (``bad_day``) or, failing that, count (``bad_count``) is unreadable."""
-    reason = (F.when(service_day("jour").isNull(), F.lit("bad_day"))
+    reason = (F.when(F.col("date_parsed").isNull(), F.lit("bad_day"))
               .when(~is_readable_count("nb_vald"), F.lit("bad_count")))
-    return (records.select(*RECORD_COLUMNS, reason.alias("reason"))
+    dated = with_day(records, day_lookup(records))
+    return (dated.select(*RECORD_COLUMNS, reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 
@@ -110,8 +113,8 @@ def unreadable_counts_by_file(records: DataFrame) -> DataFrame:
 
 def malformed_days(records: DataFrame) -> DataFrame:
     """Day texts that are not valid ``dd/MM/yyyy`` dates, per file."""
-    bad = records.where(service_day("jour").isNull())
-    return bad.groupBy("file_name", "jour").agg(F.count(F.lit(1)).alias("n_rows"))
+    per_text = records.groupBy("file_name", "jour").agg(F.count(F.lit(1)).alias("n_rows"))
+    return per_text.where(service_day("jour").isNull())
 
 
 def label_variants(records: DataFrame) -> DataFrame:

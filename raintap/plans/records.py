@@ -90,9 +90,10 @@ def joined_records(records: DataFrame, weather: DataFrame) -> DataFrame:
     Nothing is filtered or deduplicated: a day with two weather rows repeats
     its fact rows, and fact rows with an unreadable day keep NULL weather.
     """
-    facts = records.withColumn("date_parsed", service_day("jour"))
+    days = records.select("jour").distinct().withColumn("date_parsed", service_day("jour"))
     wx = weather_rows(weather).select("weather_day", "date", "rr")
-    return join_on_day(facts, wx).select(*JOINED_COLUMNS)
+    lookup = join_on_day(days, wx)
+    return with_day(records, lookup).select(*JOINED_COLUMNS)
 
 
 def day_multiplicity(weather: DataFrame) -> DataFrame:
