@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raintap.functions.cleaning import canonical_category, service_day, validation_count
-from raintap.operators.storage import cut_lineage
 from raintap.operators.joins import bounded_broadcast, join_on_day, weather_by_day, weather_rows
 from raintap.sources.tables import RECORD_COLUMNS
 
@@ -79,8 +78,9 @@ def day_lookup(records: DataFrame, weather: DataFrame | None = None) -> DataFram
 
 def with_day(facts: DataFrame, lookup: DataFrame) -> DataFrame:
     """``facts`` with ``date_parsed`` and ``weight`` from a :func:`day_lookup` table (NULL text matches NULL)."""
-    # Checkpointed once, so the size check and the join do not both rescan the day column.
-    small = bounded_broadcast(cut_lineage(lookup.withColumnRenamed("jour", "_lookup_jour")))
+    # Cached (one row per distinct day text), so the size check and the join do not both rescan
+    # the day column; a lost executor only recomputes it.
+    small = bounded_broadcast(lookup.withColumnRenamed("jour", "_lookup_jour").cache())
     return facts.join(small, facts["jour"].eqNullSafe(small["_lookup_jour"]), "left").drop("_lookup_jour")
 
 
