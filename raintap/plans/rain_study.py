@@ -8,7 +8,7 @@ row's weight in the join (how many weather rows share its day) is applied to
 the sums, so a repeated weather day counts its records twice, exactly as the
 joined table does.
 
-Two behaviours of the original study are kept by default and can be switched:
+Two long-standing conventions of these reports are the defaults, and each can be switched:
 
 * rain groups are keyed on the weather row's raw date text, so every record
   without weather falls into one NULL "day" (``group_day="date"``); pass
@@ -35,7 +35,7 @@ from raintap.operators.joins import join_on_day, weather_rows
 from raintap.plans.records import day_lookup, day_sums, with_day, with_join_weight
 from raintap.plans.sql import JOINED_CTE, RECORDS_CTE, WEATHER_CTE, with_ctes
 
-# Years added into the ranking total of the original line report (2024 is shown but not totalled).
+# Years added into the default ranking total of the line report (2024 is shown but not totalled).
 RANKED_YEARS = tuple(range(2016, 2024))
 
 

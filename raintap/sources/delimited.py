@@ -54,8 +54,9 @@ def split_fields(line: Column | str, delimiter: Column | str) -> Column:
 
 
 def header_names(line: Column | str, delimiter: Column | str) -> Column:
-    """Header fields, trimmed and upper-cased."""
-    return F.transform(split_fields(line, delimiter), lambda f: F.upper(F.trim(f)))
+    """Header fields, trimmed and upper-cased; a byte-order mark before the first name is dropped."""
+    return F.transform(split_fields(F.regexp_replace(as_column(line), "^\uFEFF", ""), delimiter),
+                       lambda f: F.upper(F.trim(f)))
 
 
 def member_headers(lines: DataFrame) -> DataFrame:
