@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from raintap.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast
 
 # Calendar years covered by the published files.
 STUDY_YEARS = tuple(range(2016, 2025))
@@ -83,20 +82,14 @@ def top_k_ranked(df: DataFrame, partition: Sequence[str], value: str, k: int,
 
 
 def with_share(df: DataFrame, partition: Sequence[str], value: str = "total_validations",
-               name: str = "share", max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+               name: str = "share") -> DataFrame:
     """Add ``value / sum(value)`` over ``partition``; NULL where that sum is 0.
 
-    The partition totals are a separate small aggregate joined back (broadcast
-    after a size check), rather than a window over the partition, so a large
-    partition is never gathered into one task. NULL partition keys join as
-    values.
+    ``df`` is an aggregate with one row per (partition, member) - categories of
+    a line, categories or operators of a year - so a window partition holds a
+    few dozen rows whatever the size of the fact table, and the share needs no
+    second pass over the input. NULL partition keys form their own partition.
     """
-    keys = {c: f"_partition_{i}" for i, c in enumerate(partition)}
-    totals = df.groupBy(*[F.col(c).alias(k) for c, k in keys.items()]).agg(
-        F.sum(value).alias("_partition_total"))
-    totals = bounded_broadcast(totals, max_rows)
-    cond = [F.col(c).eqNullSafe(F.col(k)) for c, k in keys.items()]
-    joined = df.join(totals, cond, "left")
-    share = F.when(F.col("_partition_total") != 0,
-                   F.col(value).cast("double") / F.col("_partition_total").cast("double"))
-    return joined.select(*df.columns, share.alias(name))
+    total = F.sum(value).over(Window.partitionBy(*partition))
+    share = F.when(total != 0, F.col(value).cast("double") / total.cast("double"))
+    return df.select(*df.columns, share.alias(name))

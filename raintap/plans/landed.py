@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raintap.functions.cleaning import service_day, validation_count
-from raintap.operators.storage import store_and_reload
+from raintap.operators.storage import cut_lineage, store_and_reload
 from raintap.sources.archives import archive_lines, archive_members, text_file_lines
 from raintap.sources.delimited import (
     bind_by_header,
@@ -34,16 +34,30 @@ def scan_zip_members(landed: DataFrame) -> DataFrame:
     return archive_lines(landed)
 
 
+def _fact_lines(landed: DataFrame) -> DataFrame:
+    """Lines of the archives' fact members, expanded once.
+
+    Expanding archives is the costly Python step; the lines are checkpointed
+    to the shared folder so the header table, its size check and the data
+    lines all read the same expansion instead of unzipping again.
+    """
+    return cut_lineage(archive_lines(landed).where(is_fact_member("member")))
+
+
+def _bound(lines: DataFrame) -> DataFrame:
+    return bind_by_header(lines, member_headers(lines))
+
+
 def fact_file_headers(landed: DataFrame) -> DataFrame:
     """Delimiter and header column names of every fact file in the archives."""
-    h = member_headers(archive_lines(landed))
+    h = member_headers(archive_lines(landed).where(F.col("line_no") == 1))
     return h.select("path", "member", "delimiter", "columns", F.size("columns").alias("n_columns"))
 
 
 def landed_layout_report(landed: DataFrame) -> DataFrame:
     """Every landed file and archive member: fact file or not, size, delimiter, header width, lines."""
     members = archive_members(landed)
-    lines = archive_lines(landed).where(is_fact_member("member"))
+    lines = _fact_lines(landed)
     stats = lines.groupBy("path", "member").agg(F.max("line_no").alias("n_lines"))
     heads = member_headers(lines)
     fact = is_fact_member("member")
@@ -65,21 +79,19 @@ class LandedIngest:
 
 
 def landed_records(landed: DataFrame) -> LandedIngest:
-    """Canonical fact rows of every fact file in the archives, plus misshapen lines (lazy)."""
-    lines = archive_lines(landed)
-    bound = bind_by_header(lines, member_headers(lines))
+    """Canonical fact rows of every fact file in the archives, plus misshapen lines."""
+    bound = _bound(_fact_lines(landed))
     return LandedIngest(canonical_fact_rows(bound), misshapen_lines(bound))
 
 
 def ingest_landed_archives(landed: DataFrame, path: str) -> LandedIngest:
     """Store the canonical rows at ``path`` and the misshapen lines at ``path-quarantine``.
 
-    The archives are expanded once: the bound lines are stored first and both
-    outputs are read from that stored copy.
+    The archives are expanded once: their fact lines are stored at
+    ``path-lines`` and every later step reads that stored copy.
     """
-    lines = archive_lines(landed)
-    bound = bind_by_header(lines, member_headers(lines))
-    bound = store_and_reload(bound, f"{path}-bound")
+    lines = store_and_reload(archive_lines(landed).where(is_fact_member("member")), f"{path}-lines")
+    bound = _bound(lines)
     records = store_and_reload(canonical_fact_rows(bound), path)
     quarantine = store_and_reload(misshapen_lines(bound), f"{path}-quarantine")
     return LandedIngest(records, quarantine)
@@ -112,6 +124,5 @@ def fact_text_files(files: DataFrame) -> LandedIngest:
     fact files when listing (``binary_listing(folder, glob="*NB_SURFACE.txt")``)
     so hourly-profile files are never opened.
     """
-    lines = text_file_lines(files)
-    bound = bind_by_header(lines, member_headers(lines))
+    bound = _bound(cut_lineage(text_file_lines(files)))
     return LandedIngest(canonical_fact_rows(bound), misshapen_lines(bound))

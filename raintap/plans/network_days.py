@@ -120,7 +120,8 @@ def anomaly_days(records: DataFrame, z_limit: float = ANOMALY_Z) -> DataFrame:
     stats = days.groupBy("year", "dow").agg(
         F.avg(F.col("total_validations").cast("double")).alias("expected"),
         F.stddev_pop(F.col("total_validations").cast("double")).alias("sd"))
-    joined = days.join(bounded_broadcast(stats), ["year", "dow"])
+    # At most 7 rows per four-digit year (70,000 rows), so the broadcast needs no size check.
+    joined = days.join(F.broadcast(stats), ["year", "dow"])
     z = F.when(F.col("sd") != 0, (F.col("total_validations") - F.col("expected")) / F.col("sd"))
     return (joined.withColumn("z", z).where(F.abs(F.col("z")) > z_limit)
             .select("date_parsed", "total_validations", "expected", "z"))
