@@ -48,3 +48,21 @@ def test_year_partitions_are_pruned(spark, data_root, scratch):
         "Location: InMemoryFileIndex" in plan
     counts = dict(spark.read.parquet(path).groupBy("year").count().collect())
     assert one_year.count() == counts[2020]
+
+
+def test_merge_reads_only_touched_partitions(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from raintap.operators.merge import BUCKET, touched_partitions
+    from raintap.plans.maintenance import service_month, upsert_revised_records
+    from tests.helpers import record, records_df
+
+    recs = records_df(spark, [record(f"01/{m:02d}/2020", "001", "Bus 1", "NAVIGO", str(m)) for m in range(1, 13)])
+    table = f"{scratch}/current"
+    upsert_revised_records(recs, table, f"{scratch}/s1")
+    revised = records_df(spark, [record("02/03/2020", "001", "Bus 1", "NAVIGO", "9")]).withColumn(
+        BUCKET, service_month())
+    read = touched_partitions(spark.read.parquet(table), revised)
+    assert "PartitionFilters: [isnotnull(key_partition" in _plan(read) and "202003" in _plan(read)
+    assert [r[0] for r in read.select(BUCKET).distinct().collect()] == [202003]
+    assert read.where(F.col("nb_vald") == "3").count() == 1
