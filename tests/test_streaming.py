@@ -89,3 +89,36 @@ def test_weekly_windows_are_monday_weeks(spark, scratch, landing):
     # 2023-01-01 is a Sunday: its week starts on Monday 2022-12-26. The week of 10/03 is still open.
     assert got[0][:2] == (dt.date(2022, 12, 26), dt.date(2023, 1, 1))
     assert all(r[0].weekday() == 0 for r in got)
+
+
+def test_landed_archive_stream_takes_each_file_once(spark, scratch):
+    import io
+    import os
+    import zipfile
+
+    from raintap.plans.landed import landed_records
+    from raintap.sources.archives import binary_listing
+    from raintap.streaming.landed import landed_file_stream, relative_paths, stream_landed_ingest
+
+    header = "JOUR\tCODE_STIF_TRNS\tCODE_STIF_RES\tCODE_STIF_LIGNE\tLIBELLE_LIGNE\tCATEGORIE_TITRE\tNB_VALD\n"
+
+    def land(name, year, rows):
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w") as zf:
+            zf.writestr(f"data-rs-{year}/{year}_T1_NB_SURFACE.txt", header + "".join(rows))
+        folder = f"{scratch}/landing/batch"
+        os.makedirs(folder, exist_ok=True)
+        with open(f"{folder}/{name}", "wb") as fh:
+            fh.write(buf.getvalue())
+
+    land("a2019", 2019, ["04/03/2019\t100\t1000\t000001\tBus 1\tNAVIGO\t12\n"])
+    land("a2020", 2020, ["04/03/2020\t100\t1000\t000001\tBus 1\tNAVIGO\t7\n", "bad line\n"])
+    out, ckpt = f"{scratch}/landed", f"{scratch}/landed-ckpt"
+    root = f"{scratch}/landing"
+    stream_landed_ingest(landed_file_stream(spark, root, files_per_batch=1), out, ckpt, root=root)
+    land("a2021", 2021, ["04/03/2021\t100\t1000\t000001\tBus 1\tNAVIGO\t5\n"])
+    got = stream_landed_ingest(landed_file_stream(spark, root, files_per_batch=1), out, ckpt, root=root)
+    want = landed_records(binary_listing(spark, root)).records
+    assert rows(got) == rows(relative_paths(want, root))
+    assert [r[0] for r in rows(got)] == ["batch/a2019", "batch/a2020", "batch/a2021"]
+    assert spark.read.parquet(f"{out}-quarantine").count() == 1
