@@ -24,11 +24,6 @@ from raintap.plans.sql import RECORDS_CTE, WEATHER_CTE, JOINED_CTE, with_ctes
 # Row bound of the development sample written beside the joined table.
 SAMPLE_ROWS = 500_000
 
-# Columns of the cleaned records table.
-CANONICAL_COLUMNS = ("date_parsed", "nb_validation_clean", "categorie_clean", "annee", "day_of_week",
-                     "code_stif_ligne", "libelle_ligne", "file_name")
-
-
 def row_count_audit(records: DataFrame, weather: DataFrame) -> DataFrame:
     """Rows of the records, of the weather and of their row-level join, as ``(stage, row_count)``.
 

@@ -25,10 +25,6 @@ from raintap.sources.delimited import (
     misshapen_lines,
 )
 
-CANONICAL_FIELDS = ("jour", "code_stif_trns", "code_stif_res", "code_stif_ligne", "libelle_ligne",
-                    "categorie_titre", "nb_vald")
-
-
 def scan_zip_members(landed: DataFrame) -> DataFrame:
     """Every text line of every archive member, with archive path, member name and line number."""
     return archive_lines(landed)

@@ -1,7 +1,6 @@
 """Line identity components, regression, forecasts, clusters and estimates, against brute force."""
 
 import datetime as dt
-import math
 
 import numpy as np
 import pytest
