@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from raintap.functions.cleaning import service_day, validation_count
 from raintap.operators.storage import cut_lineage, store_and_reload
-from raintap.sources.archives import archive_lines, archive_members, text_file_lines
+from raintap.sources.archives import archive_lines, archive_members, spread_lines, text_file_lines
 from raintap.sources.delimited import (
     bind_by_header,
     canonical_fact_rows,
@@ -37,7 +37,7 @@ def _fact_lines(landed: DataFrame) -> DataFrame:
     to the shared folder so the header table, its size check and the data
     lines all read the same expansion instead of unzipping again.
     """
-    return cut_lineage(archive_lines(landed).where(is_fact_member("member")))
+    return cut_lineage(spread_lines(archive_lines(landed).where(is_fact_member("member"))))
 
 
 def _bound(lines: DataFrame) -> DataFrame:
@@ -86,7 +86,8 @@ def ingest_landed_archives(landed: DataFrame, path: str) -> LandedIngest:
     The archives are expanded once: their fact lines are stored at
     ``path-lines`` and every later step reads that stored copy.
     """
-    lines = store_and_reload(archive_lines(landed).where(is_fact_member("member")), f"{path}-lines")
+    lines = store_and_reload(spread_lines(archive_lines(landed).where(is_fact_member("member"))),
+                             f"{path}-lines")
     bound = _bound(lines)
     records = store_and_reload(canonical_fact_rows(bound), path)
     quarantine = store_and_reload(misshapen_lines(bound), f"{path}-quarantine")
@@ -120,5 +121,5 @@ def fact_text_files(files: DataFrame) -> LandedIngest:
     fact files when listing (``binary_listing(folder, glob="*NB_SURFACE.txt")``)
     so hourly-profile files are never opened.
     """
-    bound = _bound(cut_lineage(text_file_lines(files)))
+    bound = _bound(cut_lineage(spread_lines(text_file_lines(files))))
     return LandedIngest(canonical_fact_rows(bound), misshapen_lines(bound))

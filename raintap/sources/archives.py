@@ -26,6 +26,9 @@ from pyspark.sql import functions as F
 # Lines emitted per Arrow batch by the archive reader.
 LINES_PER_BATCH = 20_000
 
+# Consecutive lines of one member kept together when expanded lines are redistributed.
+LINES_PER_CHUNK = 200_000
+
 MEMBER_SCHEMA = "path string, member string, bytes long, is_archive boolean"
 LINE_SCHEMA = "path string, member string, line_no long, line string"
 
@@ -155,6 +158,18 @@ def text_file_lines(files: DataFrame) -> DataFrame:
     return _spread(files.select("path", "content")).mapInPandas(_plain_lines_of, LINE_SCHEMA)
 
 
+def spread_lines(lines: DataFrame, chunk: int = LINES_PER_CHUNK) -> DataFrame:
+    """Redistribute expanded lines in chunks of ``chunk`` consecutive lines of a member.
+
+    Expanding an archive is one task however large it is; hashing (path,
+    member, line chunk) spreads the parsing and writing that follow over the
+    cluster, so one archive holding a large share of the rows does not hold
+    back the rest of the job. The partitioning is deterministic, so a retried
+    task rebuilds the same chunks.
+    """
+    return lines.repartition(F.col("path"), F.col("member"), F.floor(F.col("line_no") / F.lit(chunk)))
+
+
 def archive_members(landed: DataFrame) -> DataFrame:
     """One row per archive member and per landed file that is not an archive (``member`` NULL).
 
