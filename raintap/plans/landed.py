@@ -37,7 +37,7 @@ def _fact_lines(landed: DataFrame) -> DataFrame:
     to the shared folder so the header table, its size check and the data
     lines all read the same expansion instead of unzipping again.
     """
-    return cut_lineage(spread_lines(archive_lines(landed).where(is_fact_member("member"))))
+    return cut_lineage(spread_lines(archive_lines(landed).where(is_fact_member("member")), landed))
 
 
 def _bound(lines: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def ingest_landed_archives(landed: DataFrame, path: str) -> LandedIngest:
     The archives are expanded once: their fact lines are stored at
     ``path-lines`` and every later step reads that stored copy.
     """
-    lines = store_and_reload(spread_lines(archive_lines(landed).where(is_fact_member("member"))),
+    lines = store_and_reload(spread_lines(archive_lines(landed).where(is_fact_member("member")), landed),
                              f"{path}-lines")
     bound = _bound(lines)
     records = store_and_reload(canonical_fact_rows(bound), path)
@@ -121,5 +121,5 @@ def fact_text_files(files: DataFrame) -> LandedIngest:
     fact files when listing (``binary_listing(folder, glob="*NB_SURFACE.txt")``)
     so hourly-profile files are never opened.
     """
-    bound = _bound(cut_lineage(spread_lines(text_file_lines(files))))
+    bound = _bound(cut_lineage(spread_lines(text_file_lines(files), files)))
     return LandedIngest(canonical_fact_rows(bound), misshapen_lines(bound))

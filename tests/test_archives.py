@@ -122,3 +122,13 @@ def test_reconcile_counts_both_sides(listing, spark):
     assert got[("000001", 2019, 1)] == (12, 10, 2)
     assert got[("000009", 2020, 1)] == (None, 4, None)
     assert got[("000003", 2024, 4)] == (5, None, None)
+
+
+def test_large_archives_spread_their_lines(listing):
+    from raintap.sources.archives import spread_lines
+
+    lines = archive_lines(listing)
+    assert spread_lines(lines, listing) is lines
+    spread = spread_lines(lines, listing, chunk=2, above_bytes=10)
+    assert "RepartitionByExpression" in spread._jdf.queryExecution().logical().toString()
+    assert rows(spread) == rows(lines)
