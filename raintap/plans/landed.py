@@ -15,8 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raintap.functions.cleaning import service_day, validation_count
-from raintap.operators.storage import cut_lineage, store_and_reload
-from raintap.sources.archives import archive_lines, archive_members, spread_lines, text_file_lines
+from raintap.operators.storage import store_and_reload
+from raintap.sources.archives import (
+    archive_first_lines,
+    archive_lines,
+    archive_members,
+    spread_lines,
+    text_file_first_lines,
+    text_file_lines,
+)
 from raintap.sources.delimited import (
     bind_by_header,
     canonical_fact_rows,
@@ -25,37 +32,33 @@ from raintap.sources.delimited import (
     misshapen_lines,
 )
 
+
 def scan_zip_members(landed: DataFrame) -> DataFrame:
     """Every text line of every archive member, with archive path, member name and line number."""
     return archive_lines(landed)
 
 
 def _fact_lines(landed: DataFrame) -> DataFrame:
-    """Lines of the archives' fact members, expanded once.
-
-    Expanding archives is the costly Python step; the lines are checkpointed
-    to the shared folder so the header table, its size check and the data
-    lines all read the same expansion instead of unzipping again.
-    """
-    return cut_lineage(spread_lines(archive_lines(landed).where(is_fact_member("member")), landed))
+    """Lines of the archives' fact members (one expansion), spread when an archive is large."""
+    return spread_lines(archive_lines(landed).where(is_fact_member("member")), landed)
 
 
-def _bound(lines: DataFrame) -> DataFrame:
-    return bind_by_header(lines, member_headers(lines))
+def _headers(landed: DataFrame) -> DataFrame:
+    """Header table of the fact members, from first lines only."""
+    return member_headers(archive_first_lines(landed))
 
 
 def fact_file_headers(landed: DataFrame) -> DataFrame:
     """Delimiter and header column names of every fact file in the archives."""
-    h = member_headers(archive_lines(landed).where(F.col("line_no") == 1))
+    h = _headers(landed)
     return h.select("path", "member", "delimiter", "columns", F.size("columns").alias("n_columns"))
 
 
 def landed_layout_report(landed: DataFrame) -> DataFrame:
     """Every landed file and archive member: fact file or not, size, delimiter, header width, lines."""
     members = archive_members(landed)
-    lines = _fact_lines(landed)
-    stats = lines.groupBy("path", "member").agg(F.max("line_no").alias("n_lines"))
-    heads = member_headers(lines)
+    stats = _fact_lines(landed).groupBy("path", "member").agg(F.max("line_no").alias("n_lines"))
+    heads = _headers(landed)
     fact = is_fact_member("member")
     out = (members.join(stats, ["path", "member"], "left")
            .join(heads, ["path", "member"], "left"))
@@ -74,21 +77,29 @@ class LandedIngest:
     quarantine: DataFrame
 
 
+def landed_bound_lines(landed: DataFrame) -> DataFrame:
+    """Data lines of every fact member bound to its header (see ``bind_by_header``)."""
+    return bind_by_header(_fact_lines(landed), _headers(landed))
+
+
 def landed_records(landed: DataFrame) -> LandedIngest:
-    """Canonical fact rows of every fact file in the archives, plus misshapen lines."""
-    bound = _bound(_fact_lines(landed))
+    """Canonical fact rows of every fact file in the archives, plus misshapen lines (lazy).
+
+    Each of the two DataFrames expands the archives when it runs; callers that
+    need both should store ``landed_bound_lines`` first, as
+    :func:`ingest_landed_archives` does.
+    """
+    bound = landed_bound_lines(landed)
     return LandedIngest(canonical_fact_rows(bound), misshapen_lines(bound))
 
 
 def ingest_landed_archives(landed: DataFrame, path: str) -> LandedIngest:
     """Store the canonical rows at ``path`` and the misshapen lines at ``path-quarantine``.
 
-    The archives are expanded once: their fact lines are stored at
-    ``path-lines`` and every later step reads that stored copy.
+    The archives are expanded once: the bound lines are stored at
+    ``path-bound`` and both outputs are read from that stored copy.
     """
-    lines = store_and_reload(spread_lines(archive_lines(landed).where(is_fact_member("member")), landed),
-                             f"{path}-lines")
-    bound = _bound(lines)
+    bound = store_and_reload(landed_bound_lines(landed), f"{path}-bound")
     records = store_and_reload(canonical_fact_rows(bound), path)
     quarantine = store_and_reload(misshapen_lines(bound), f"{path}-quarantine")
     return LandedIngest(records, quarantine)
@@ -121,5 +132,6 @@ def fact_text_files(files: DataFrame) -> LandedIngest:
     fact files when listing (``binary_listing(folder, glob="*NB_SURFACE.txt")``)
     so hourly-profile files are never opened.
     """
-    bound = _bound(cut_lineage(spread_lines(text_file_lines(files), files)))
+    bound = bind_by_header(spread_lines(text_file_lines(files), files),
+                           member_headers(text_file_first_lines(files)))
     return LandedIngest(canonical_fact_rows(bound), misshapen_lines(bound))

@@ -121,6 +121,45 @@ def _lines_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(buf, columns=["path", "member", "line_no", "line"])
 
 
+def _decode_first_line(raw: bytes) -> str:
+    """First line of a member or file: UTF-8, or ISO-8859-1 when that line is not valid UTF-8."""
+    raw = raw[:-1] if raw.endswith(b"\n") else raw
+    raw = raw[:-1] if raw.endswith(b"\r") else raw
+    try:
+        return raw.decode("utf-8")
+    except UnicodeDecodeError:
+        return raw.decode("iso-8859-1")
+
+
+def _first_lines_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        rows = []
+        for path, content in zip(pdf["path"], pdf["content"]):
+            zf = _open_zip(content)
+            if zf is None:
+                continue
+            with zf:
+                for info in zf.infolist():
+                    if info.is_dir():
+                        continue
+                    with zf.open(info.filename) as fh:
+                        raw = fh.readline()
+                    if raw:
+                        rows.append((path, info.filename, 1, _decode_first_line(raw)))
+        yield pd.DataFrame(rows, columns=["path", "member", "line_no", "line"])
+
+
+def _plain_first_lines_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        rows = []
+        for path, content in zip(pdf["path"], pdf["content"]):
+            data = bytes(content or b"")
+            if data:
+                first = data.split(b"\n", 1)[0] + (b"\n" if b"\n" in data else b"")
+                rows.append((path, path.rsplit("/", 1)[-1], 1, _decode_first_line(first)))
+        yield pd.DataFrame(rows, columns=["path", "member", "line_no", "line"])
+
+
 def _members_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         rows = []
@@ -152,6 +191,21 @@ def archive_lines(landed: DataFrame) -> DataFrame:
     return files.mapInPandas(_lines_of, LINE_SCHEMA)
 
 
+def archive_first_lines(landed: DataFrame) -> DataFrame:
+    """The first line of every archive member, reading only the start of each member.
+
+    Header lines come from here rather than from the full expansion, so binding
+    lines to their headers never unzips an archive twice. (The line is decoded
+    on its own: UTF-8 when that line is valid UTF-8, else ISO-8859-1.)
+    """
+    return _spread(landed.select("path", "content")).mapInPandas(_first_lines_of, LINE_SCHEMA)
+
+
+def text_file_first_lines(files: DataFrame) -> DataFrame:
+    """The first line of every plain text file, named like :func:`text_file_lines`."""
+    return _spread(files.select("path", "content")).mapInPandas(_plain_first_lines_of, LINE_SCHEMA)
+
+
 def text_file_lines(files: DataFrame) -> DataFrame:
     """One row per line of plain text files (a binary-file listing): ``(path, member, line_no, line)``.
 

@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import re
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raintap.plans.landed import landed_records
+from raintap.plans.landed import landed_bound_lines
+from raintap.sources.delimited import canonical_fact_rows, misshapen_lines
 
 BATCH = "stream_batch"
 
@@ -50,10 +52,12 @@ def stream_landed_ingest(files: DataFrame, out_path: str, checkpoint: str, root:
     def ingest(batch: DataFrame, batch_id: int) -> None:
         if root:
             batch = relative_paths(batch, root)
-        result = landed_records(batch)
-        for df, path in ((result.records, out_path), (result.quarantine, quarantine_path)):
+        # Bound once per micro-batch and kept for its two writes, so each archive is unzipped once.
+        bound = landed_bound_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        for df, path in ((canonical_fact_rows(bound), out_path), (misshapen_lines(bound), quarantine_path)):
             (df.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path))
+        bound.unpersist()
 
     q = (files.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
          .trigger(**(trigger or {"availableNow": True})).start())
