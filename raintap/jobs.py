@@ -355,6 +355,10 @@ def daily_ridership_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.daily_ridership_model(*_rw(spark, data_dir))
 
 
+def line_rain_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.line_rain_sensitivity(*_rw(spark, data_dir))
+
+
 def line_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.line_profile_clusters(read_records(spark, data_dir))
 

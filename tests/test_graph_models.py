@@ -129,3 +129,25 @@ def test_estimates_within_bounds(spark):
     assert est[0][1] == pytest.approx(true, rel=0.05)
     q = {r[0]: r[1:] for r in network_days.approx_daily_total_quantiles(facts).collect()}
     assert all(v[2] > 0 for v in q.values())
+
+
+def test_line_rain_sensitivity_recovers_each_lines_effect(spark):
+    recs, wx = [], []
+    start = dt.date(2021, 1, 4)
+    for i in range(400):
+        d = start + dt.timedelta(days=i)
+        rain = 2 if i % 13 == 0 else (1 if i % 4 == 0 else 0)
+        wx.append(weather_row(d.strftime("%Y%m%d"), {0: "0,0", 1: "5,0", 2: "30,0"}[rain]))
+        base = 1000.0 * (1.4 if d.weekday() < 5 else 1.0) * (1.0 + 0.02 * d.month)
+        # Made-up lines: one gains riders in rain, one loses them.
+        sensitive = base * {0: 1.0, 1: 1.2, 2: 1.5}[rain]
+        averse = base * {0: 1.0, 1: 0.9, 2: 0.8}[rain]
+        recs.append(record(d.strftime("%d/%m/%Y"), "001", "Bus 1", "NAVIGO", str(round(sensitive))))
+        recs.append(record(d.strftime("%d/%m/%Y"), "002", "Tram 2", "NAVIGO", str(round(averse))))
+    recs.append(record("01/01/2022", "003", "Rare", "NAVIGO", "5"))
+    got = {r[0]: r for r in models.line_rain_sensitivity(records_df(spark, recs), weather_df(spark, wx)).collect()}
+    assert got["001"]["effect_medium"] == pytest.approx(0.2, abs=0.002)
+    assert got["001"]["effect_heavy"] == pytest.approx(0.5, abs=0.002)
+    assert got["002"]["effect_medium"] == pytest.approx(-0.1, abs=0.002)
+    assert got["002"]["effect_heavy"] == pytest.approx(-0.2, abs=0.002)
+    assert got["003"]["n_days"] == 1 and got["003"]["coef_medium"] is None
