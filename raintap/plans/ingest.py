@@ -43,19 +43,33 @@ def row_count_audit(records: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def sample_rows(df: DataFrame, n: int = SAMPLE_ROWS, total: int | None = None, seed: int = 17) -> DataFrame:
-    """At most ``n`` rows of ``df``, each drawn at most as often as it occurs.
-
-    A plain ``limit(n)`` makes every task ship up to ``n`` rows to one reducer.
-    When ``df`` has more than ``n`` rows, a Bernoulli sample sized a dozen
-    standard deviations above ``n`` first thins every task in place, so the
-    final limit moves only about ``n`` rows.
+    """At most ``n`` rows of ``df``, each drawn at most as often as it occurs; exactly ``min(n, total)``.
+
+    A Bernoulli sample sized a dozen standard deviations above ``n`` first
+    thins every task in place. The sampled rows are then counted per input
+    partition (one small collect: a count per task), each partition gets a
+    quota so the quotas add up to ``n``, and rows are kept by their position
+    within their partition - so no single task gathers the sample, as a global
+    ``limit`` would. The sample and row positions are deterministic for a given
+    input, so the counting pass and the final pass agree.
     """
     if total is None:
         total = df.count()
     if total <= n:
         return df
     fraction = min(1.0, (n + 12.0 * math.sqrt(n) + 100.0) / total)
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed).limit(n)
+    sampled = df.sample(withReplacement=False, fraction=fraction, seed=seed).withColumns({
+        "_part": F.spark_partition_id(), "_row_id": F.monotonically_increasing_id()})
+    counts = sorted((r[0], r[1]) for r in sampled.groupBy("_part").count().collect())
+    quotas, left = [], n
+    for part, count in counts:
+        quotas.append((part, min(count, left)))
+        left -= quotas[-1][1]
+    quota = df.sparkSession.createDataFrame(quotas, "_part int, _quota long")
+    # Row position within its partition: the low 33 bits of the monotonically increasing id.
+    position = F.col("_row_id") - F.shiftleft(F.col("_part").cast("long"), 33)
+    kept = sampled.join(F.broadcast(quota), "_part").where(position < F.col("_quota"))
+    return kept.select(*df.columns)
 
 
 @dataclass

@@ -115,3 +115,11 @@ def test_unreadable_days_form_one_null_day(spark):
     assert dict(rows(rain_study.weekday_profile(facts, wx))) == {None: 11.0, 2: 10.0}
     # The null day has no weather: it joins the unmatched group of dry days.
     assert rows(rain_study.rain_impact(facts, wx)) == [(0.0, 10.5, 2)]
+
+
+def test_sample_rows_exact_size_and_multiset_subset(spark):
+    df = spark.range(0, 5000, numPartitions=7).selectExpr("id % 50 AS k")  # many repeated rows
+    total = df.count()
+    sample = ingest.sample_rows(df, 300, total)
+    assert sample.count() == 300 and sample.exceptAll(df).count() == 0
+    assert ingest.sample_rows(df, 6000, total).count() == total
