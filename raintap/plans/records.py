@@ -4,6 +4,11 @@
 only the ones a query uses. ``joined_records`` is the row-level join the study
 is built on: each fact row is paired with every weather row of its service
 day, and fact rows without one are kept once with NULL weather.
+
+Day texts repeat across millions of rows, so the strict date parser runs per
+distinct text: ``day_sums`` sums by the raw text before parsing, and
+``day_lookup``/``with_day`` attach parsed days (and weather) to fact rows
+through a small broadcast table keyed by the raw text.
 """
 
 from __future__ import annotations
@@ -77,7 +82,12 @@ def day_lookup(records: DataFrame, weather: DataFrame | None = None) -> DataFram
 
 
 def with_day(facts: DataFrame, lookup: DataFrame) -> DataFrame:
-    """``facts`` with ``date_parsed`` and ``weight`` from a :func:`day_lookup` table (NULL text matches NULL)."""
+    """``facts`` with the columns of a table keyed by day text (``jour``), such as :func:`day_lookup`.
+
+    A NULL day text matches the lookup's NULL row. A text with several lookup
+    rows (a day with several weather rows) repeats its facts, as the row-level
+    join does.
+    """
     # Cached (one row per distinct day text), so the size check and the join do not both rescan
     # the day column; a lost executor only recomputes it.
     small = bounded_broadcast(lookup.withColumnRenamed("jour", "_lookup_jour").cache())
