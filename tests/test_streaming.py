@@ -86,8 +86,9 @@ def test_weekly_windows_are_monday_weeks(spark, scratch, landing):
     _land(spark, landing, 2)
     got = rows(streams.stream_weekly_windows(_source(spark, landing), f"{scratch}/w", f"{scratch}/w-ckpt",
                                              watermark="1 day"))
-    # 2023-01-01 is a Sunday: its week starts on Monday 2022-12-26. The week of 10/03 is still open.
-    assert got[0][:2] == (dt.date(2022, 12, 26), dt.date(2023, 1, 1))
+    # 2023-01-01 is a Sunday: its week starts on Monday 2022-12-26; 02/01/2023 opens the next week.
+    assert [r[:2] for r in got] == [(dt.date(2022, 12, 26), dt.date(2023, 1, 1)), (dt.date(2023, 1, 2), dt.date(2023, 1, 8)),
+                                    (dt.date(2023, 3, 6), dt.date(2023, 3, 12))]
     assert all(r[0].weekday() == 0 for r in got)
 
 
