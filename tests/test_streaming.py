@@ -123,3 +123,16 @@ def test_landed_archive_stream_takes_each_file_once(spark, scratch):
     assert rows(got) == rows(relative_paths(want, root))
     assert [r[0] for r in rows(got)] == ["batch/a2019", "batch/a2020", "batch/a2021"]
     assert spark.read.parquet(f"{out}-quarantine").count() == 1
+
+
+def test_late_rows_boundary_is_strict(spark, scratch):
+    day = dt.datetime(2023, 1, 1)
+    edge = day + dt.timedelta(days=180)
+    folder = f"{scratch}/edge"
+    records_df(spark, [
+        record("01/01/2023", "001", "Bus", "NAVIGO", "1", published=edge, file="at"),
+        record("01/01/2023", "001", "Bus", "NAVIGO", "1", published=edge + dt.timedelta(microseconds=1), file="after"),
+        record(None, "001", "Bus", "NAVIGO", "1", published=edge + dt.timedelta(days=999), file="noday"),
+    ]).coalesce(1).write.parquet(f"{folder}/batch=0")
+    got = rows(streams.stream_late_rows(_source(spark, folder), f"{scratch}/late", f"{scratch}/late-ckpt"))
+    assert [(r[0], r[2]) for r in got] == [("after", 1)]
