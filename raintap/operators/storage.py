@@ -50,20 +50,9 @@ def store_and_reload(df: DataFrame, path: str, partition_by: Sequence[str] = ())
     return df.sparkSession.read.parquet(path)
 
 
-def has_shared_folder(spark: SparkSession) -> bool:
-    try:
-        storage_root(spark)
-    except ValueError:
-        return False
-    return True
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared checkpoint folder (survives executor loss).
+    """``df`` stored once in the shared folder and read back (survives lost executors).
 
-    Without a checkpoint folder the DataFrame is returned unchanged: results
-    stay the same, only the plan is recomputed where it is used again.
+    Raises ``ValueError`` when the session names no shared folder.
     """
-    if not has_shared_folder(df.sparkSession):
-        return df
-    return df.checkpoint(eager=True)
+    return store_and_reload(df, new_table_path(df.sparkSession, "steps"))

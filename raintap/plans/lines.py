@@ -213,7 +213,8 @@ def line_identity_groups(records: DataFrame) -> DataFrame:
     smallest code. Codes that never carry a label form groups of their own.
     """
     codes = records.where(F.col("code_stif_ligne").isNotNull()).select("code_stif_ligne").distinct()
-    edges = records.select("code_stif_ligne", normalized_label("libelle_ligne").alias("label"))
+    spellings = records.select("code_stif_ligne", "libelle_ligne").distinct()
+    edges = spellings.select("code_stif_ligne", normalized_label("libelle_ligne").alias("label"))
     code_comp, label_comp = bipartite_components(edges, "code_stif_ligne", "label")
     n_codes = code_comp.groupBy("component").agg(F.count(F.lit(1)).alias("n_codes"))
     n_labels = label_comp.groupBy("component").agg(F.count(F.lit(1)).alias("n_labels"))
