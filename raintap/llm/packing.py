@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raintap.llm.tokens import Encoder, vocabulary_path
+from raintap.llm.tokens import encoder, vocabulary_path
 from raintap.llm.words import steps
 
 SIZE = 4096
@@ -108,7 +108,7 @@ def pack(docs: DataFrame, vocabulary: str, size: int = SIZE) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encode, packer = Encoder(vocabulary), Packer(TaskContext.get().partitionId() << 40, size)
+        encode, packer = encoder(vocabulary), Packer(TaskContext.get().partitionId() << 40, size)
 
         def flush() -> pa.RecordBatch:
             rows, packer.closed = packer.closed, []
@@ -116,9 +116,10 @@ def pack(docs: DataFrame, vocabulary: str, size: int = SIZE) -> DataFrame:
 
         for batch in batches:
             for part in steps(batch, "text"):
-                coded = encode(part.column("text").cast(pa.binary()).to_pylist())
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), coded, strict=True):
-                    packer.add(doc_id, ids)
+                ids, bounds = encode(part.column("text"))
+                data, at = ids.astype("<u4").tobytes(), (4 * bounds).tolist()
+                for doc_id, a, b in zip(part.column("doc_id").to_pylist(), at[:-1], at[1:], strict=True):
+                    packer.add(doc_id, data[a:b])
                 if packer.closed:
                     yield flush()
         packer.finish()

@@ -21,7 +21,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from raintap.llm.tokens import Encoder, vocabulary_path
+from raintap.llm.tokens import encoder, vocabulary_path
 from raintap.llm.wavelet import WaveletMatrix
 from raintap.llm.words import steps
 from raintap.operators.storage import new_table_path, store_and_reload
@@ -47,8 +47,8 @@ def load_shard(uri: str) -> tuple[WaveletMatrix, dict[str, np.ndarray]]:
 def write_shards(docs: DataFrame, folder: str, vocabulary: str, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """Write ``docs(doc_id, text)`` to ``folder``; returns ``(part, shard, path, n_tokens)`` of each file.
 
-    Shards follow each other in the order of ``part, shard``. A document is never cut, so one
-    longer than ``shard_tokens`` makes a longer shard. NULL texts count as empty, documents
+    Shards follow each other in the order of ``part, shard``. A shard is closed once it
+    holds ``shard_tokens``; no document is cut, so a very long one makes a longer shard. NULL texts count as empty, documents
     without a doc_id come first, and repeated rows are written as often as they occur.
     """
     root = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
@@ -57,31 +57,31 @@ def write_shards(docs: DataFrame, folder: str, vocabulary: str, shard_tokens: in
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encode, part = Encoder(vocabulary), TaskContext.get().partitionId()
-        held: list[bytes] = []
-        ids: list[int | None] = []
+        encode, part = encoder(vocabulary), TaskContext.get().partitionId()
+        held: list[np.ndarray] = []
+        lengths: list[np.ndarray] = []
+        owners: list[pa.Array] = []
         size = shard = 0
 
         def close() -> pa.RecordBatch:
-            tokens = np.frombuffer(b"".join(held), "<u4")
+            tokens, ids = np.concatenate(held), pa.chunked_array(owners)
             matrix = WaveletMatrix.of(tokens.astype(np.uint16) if tokens.max() < 1 << 16 else tokens)
             uri = f"{root}/{part:06d}-{shard:06d}.wvm"
-            _store(uri, matrix.to_bytes(doc_id=np.array([i or 0 for i in ids], np.int64),
-                                        has_id=np.array([i is not None for i in ids], np.int64),
-                                        length=np.array([len(h) // 4 for h in held], np.int64)))
+            _store(uri, matrix.to_bytes(doc_id=ids.fill_null(0).to_numpy(), has_id=ids.is_valid().to_numpy(),
+                                        length=np.concatenate(lengths)))
             return pa.record_batch([pa.array([part], pa.int64()), pa.array([shard], pa.int64()), pa.array([uri]),
                                     pa.array([len(tokens)], pa.int64())], ["part", "shard", "path", "n_tokens"])
 
         for batch in batches:
             for rows in steps(batch, "text"):
-                for doc_id, coded in zip(rows.column("doc_id").to_pylist(),
-                                         encode(rows.column("text").cast(pa.binary()).to_pylist()), strict=True):
-                    held.append(coded)
-                    ids.append(doc_id)
-                    size += len(coded) // 4
-                    if size >= shard_tokens:
-                        yield close()
-                        held, ids, size, shard = [], [], 0, shard + 1
+                ids, bounds = encode(rows.column("text"))
+                held.append(ids)
+                lengths.append(np.diff(bounds))
+                owners.append(rows.column("doc_id"))
+                size += len(ids)
+                if size >= shard_tokens:
+                    yield close()
+                    held, lengths, owners, size, shard = [], [], [], 0, shard + 1
         if held:
             yield close()
 
