@@ -111,7 +111,7 @@ def read_documents(shards: DataFrame) -> DataFrame:
                     pa.array(tables["length"]), pa.array(sums, pa.int64())],
                     ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return (placed.select("path", "base").repartition(F.col("path"))
+    return (placed.select("path", "base").repartition(max(1, shards.count()))
             .mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long"))
 
 

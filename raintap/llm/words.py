@@ -19,6 +19,10 @@ STEP_BYTES = 2_000_000
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
+# Bytes with A-Z lower-cased.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+
 _rng = np.random.default_rng(20240229)
 _BYTE = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -52,14 +56,17 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base:
 
 
 class Texts:
-    """A few whole texts: their bytes and where each begins (``bounds`` has one more entry)."""
+    """A few whole texts: their bytes and where each begins (``bounds`` has one more entry).
+
+    ``lower`` turns A-Z into a-z.
+    """
 
-    def __init__(self, column: pa.Array):
+    def __init__(self, column: pa.Array, lower: bool = False):
         column = column.cast(pa.large_string()).fill_null("")
         _, offsets, data = column.buffers()
         bounds = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
         raw = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
-        self.data = raw[bounds[0]:bounds[-1]]
+        self.data = LOWER[raw[bounds[0]:bounds[-1]]] if lower else raw[bounds[0]:bounds[-1]]
         self.bounds = bounds - bounds[0]
         self.n = len(column)
 
