@@ -53,8 +53,12 @@ class Encoder:
 
     @staticmethod
     def _pieces(texts: Texts) -> tuple[np.ndarray, ...]:
-        """``(starts, ends, firsts, hashes)``: words cut after an ASCII letter that a sign follows."""
+        """``(starts, ends, firsts, hashes, words)``: words cut after an ASCII letter that a sign follows.
+
+        ``words`` are the numbers of the pieces that begin a word.
+        """
         starts, ends, _ = texts.words()
+        words = starts
         data = texts.data
         cuts = np.flatnonzero(_LETTER[data[:-1]] & _SIGN[data[1:]]) + 1
         marks = np.zeros(len(data) + 1, bool)
@@ -71,7 +75,8 @@ class Encoder:
         capital = capital[wide[ends[piece]] == wide[starts[piece]]] if len(capital) else capital
         lower[capital] |= 32
         texts.data = lower
-        return starts, ends, np.searchsorted(starts, texts.bounds), texts.hashes(starts, ends)
+        return (starts, ends, np.searchsorted(starts, texts.bounds), texts.hashes(starts, ends),
+                np.searchsorted(starts, words))
 
     def _learn(self, texts: Texts, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> None:
         data = texts.data.tobytes()
@@ -102,10 +107,14 @@ class Encoder:
 
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, bounds)``: text i has ids[bounds[i]:bounds[i+1]], its closing id included. NULL counts as empty."""
+        return self.by_word(column)[:2]
+
+    def by_word(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``(ids, bounds, words)``: as above, and where each word's ids begin."""
         if len(self.begin) > 3 * SLOTS // 4:
             self._forget()
         texts = Texts(column)
-        starts, ends, firsts, hashes = self._pieces(texts)
+        starts, ends, firsts, hashes, words = self._pieces(texts)
         number = self._find(hashes)
         new = np.flatnonzero(number == 0)
         if len(new):
@@ -116,7 +125,8 @@ class Encoder:
         after = np.r_[0, np.cumsum(size)]
         ids = self.pool[np.repeat(self.begin[number] - after[:-1], size) + np.arange(after[-1])]
         stops = after[firsts]
-        return np.insert(ids, stops[1:], self.end_id), stops + np.arange(len(stops))
+        texts_before = np.searchsorted(firsts[1:], words, side="right")
+        return (np.insert(ids, stops[1:], self.end_id), stops + np.arange(len(stops)), after[words] + texts_before)
 
 
 @lru_cache(maxsize=1)
