@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from raintap.llm.decontamination import drop_contaminated
+from raintap.llm.fuzzy_lines import drop_repeated_lines
 from raintap.llm.packing import pack_documents
 from raintap.llm.quality import keep_good_documents
 from raintap.llm.simhash import keep_first_of_group
@@ -15,7 +17,9 @@ from raintap.operators.storage import new_table_path, store_and_reload
 
 STAGES = [
     ("quality rules", keep_good_documents),
+    ("repeated lines", drop_repeated_lines),
     ("near-duplicate documents", keep_first_of_group),
+    ("benchmark decontamination", drop_contaminated),
     ("packing", pack_documents),
 ]
 
