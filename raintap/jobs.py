@@ -295,7 +295,7 @@ def reconcile_landed_with_records(spark: SparkSession, data_dir: str) -> DataFra
 
 def upsert_revised_records(spark: SparkSession, data_dir: str) -> DataFrame:
     table = new_table_path(spark, "current_records")
-    return maintenance.upsert_revised_records(read_records(spark, data_dir), table, f"{table}-staging")
+    return maintenance.upsert_revised_records(read_records(spark, data_dir), table)
 
 
 def incremental_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

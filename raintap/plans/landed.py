@@ -40,7 +40,7 @@ def scan_zip_members(landed: DataFrame) -> DataFrame:
 
 def _fact_lines(landed: DataFrame) -> DataFrame:
     """Lines of the archives' fact members (one expansion), spread when an archive is large."""
-    return spread_lines(archive_lines(landed).where(is_fact_member("member")), landed)
+    return spread_lines(archive_lines(landed).where(is_fact_member("member")))
 
 
 def _headers(landed: DataFrame) -> DataFrame:
@@ -132,6 +132,6 @@ def fact_text_files(files: DataFrame) -> LandedIngest:
     fact files when listing (``binary_listing(folder, glob="*NB_SURFACE.txt")``)
     so hourly-profile files are never opened.
     """
-    bound = bind_by_header(spread_lines(text_file_lines(files), files),
+    bound = bind_by_header(spread_lines(text_file_lines(files)),
                            member_headers(text_file_first_lines(files)))
     return LandedIngest(canonical_fact_rows(bound), misshapen_lines(bound))

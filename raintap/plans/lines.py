@@ -58,7 +58,8 @@ def line_gaps(records: DataFrame, min_days: int = MIN_GAP_DAYS) -> DataFrame:
         "gap_days", (F.datediff("date_parsed", "prev_day") - 1).cast("int"))
     return (gaps.where(F.col("gap_days") >= min_days)
             .select("code_stif_ligne", F.date_add("prev_day", 1).alias("gap_start"),
-                    F.date_sub("date_parsed", 1).alias("gap_end"), "gap_days"))
+                    F.date_sub("date_parsed", 1).alias("gap_end"), "gap_days")
+            .orderBy(F.desc("gap_days"), "code_stif_ligne", "gap_start"))
 
 
 def line_renames(records: DataFrame) -> DataFrame:

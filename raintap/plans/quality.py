@@ -22,7 +22,7 @@ from raintap.functions.cleaning import (
     validation_count,
     weather_day,
 )
-from raintap.plans.records import day_lookup, with_day
+from raintap.plans.records import with_day
 from raintap.sources.tables import RECORD_COLUMNS, RECORD_KEY
 from raintap.plans.sql import RECORDS_CTE, with_ctes
 
@@ -37,7 +37,7 @@ def _distinct_with_null(c: str):
 
 def file_totals(records: DataFrame) -> DataFrame:
     """Rows, validations, day range, unreadable days and lines of each published file version."""
-    facts = with_day(records, day_lookup(records)).withColumnRenamed("date_parsed", "day") \
+    facts = with_day(records).withColumnRenamed("date_parsed", "day") \
         .withColumn("n", validation_count("nb_vald"))
     return facts.groupBy("file_name", "published_at").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -52,7 +52,7 @@ def bad_records(records: DataFrame) -> DataFrame:
     """Fact rows whose day (``bad_day``) or, failing that, count (``bad_count``) is unreadable."""
     reason = (F.when(F.col("date_parsed").isNull(), F.lit("bad_day"))
               .when(~is_readable_count("nb_vald"), F.lit("bad_count")))
-    dated = with_day(records, day_lookup(records))
+    dated = with_day(records)
     return (dated.select(*RECORD_COLUMNS, reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 

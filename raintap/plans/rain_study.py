@@ -32,7 +32,7 @@ from raintap.operators.aggregates import (
     year_columns,
 )
 from raintap.operators.joins import join_on_day, weather_rows
-from raintap.plans.records import day_lookup, day_sums, with_day, with_join_weight
+from raintap.plans.records import day_sums, with_day, with_join_weight
 from raintap.plans.sql import JOINED_CTE, RECORDS_CTE, WEATHER_CTE, with_ctes
 
 # Years added into the default ranking total of the line report (2024 is shown but not totalled).
@@ -46,7 +46,7 @@ def weekday_profile(records: DataFrame, weather: DataFrame) -> DataFrame:
         F.dayofweek("date_parsed").alias("day_of_week"),
         (F.col("total_validations") * F.col("weight")).alias("total_validations"),
     )
-    return mean_of_totals(daily, ["day_of_week"]).select("day_of_week", "avg_validations")
+    return mean_of_totals(daily, ["day_of_week"]).select("day_of_week", "avg_validations").orderBy("day_of_week")
 
 
 def _rain_groups(records: DataFrame, weather: DataFrame, keys: Sequence[str],
@@ -64,7 +64,7 @@ def rain_impact(records: DataFrame, weather: DataFrame, group_day: str = "date",
                 splits: Sequence[float] = RAIN_SPLITS) -> DataFrame:
     """Mean daily validations and number of days per rain level (0 dry, 1 medium, 2 heavy)."""
     groups = _rain_groups(records, weather, [], group_day, splits)
-    return mean_of_totals(groups, ["rain_bucket_id"])
+    return mean_of_totals(groups, ["rain_bucket_id"]).orderBy("rain_bucket_id")
 
 
 def rain_impact_by_service_day(records: DataFrame, weather: DataFrame,
@@ -78,7 +78,8 @@ def rain_impact_by_category(records: DataFrame, weather: DataFrame, group_day: s
     """Mean daily validations and day count per rain level and canonical ticket category."""
     groups = _rain_groups(records, weather, ["categorie_clean"], group_day, splits)
     out = mean_of_totals(groups, ["rain_bucket_id", "categorie_clean"])
-    return out.select("rain_bucket_id", "categorie_clean", "avg_validations", "num_days")
+    return (out.select("rain_bucket_id", "categorie_clean", "avg_validations", "num_days")
+            .orderBy("categorie_clean", "rain_bucket_id"))
 
 
 def line_year_sums(records: DataFrame, weather: DataFrame | None,
@@ -88,11 +89,10 @@ def line_year_sums(records: DataFrame, weather: DataFrame | None,
 
     With ``weather`` given, each fact row counts as often as it appears in the
     row-level join; without it, once. Rows with an unreadable day add to no
-    year but keep their line in the result. Days come from a lookup of the
-    distinct day texts, so no fact row is date-parsed.
+    year but keep their line in the result.
     """
     facts = records.select("code_stif_ligne", "libelle_ligne", "jour", validation_count("nb_vald").alias("n"))
-    facts = with_day(facts, day_lookup(records, weather))
+    facts = with_day(facts, weather)
     value = F.col("n").cast("bigint") * F.col("weight")
     return facts.groupBy("code_stif_ligne", "libelle_ligne").agg(
         *year_columns(value, F.year("date_parsed"), years, zero_filled))

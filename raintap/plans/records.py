@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raintap.functions.cleaning import canonical_category, service_day, validation_count
-from raintap.operators.joins import bounded_broadcast, join_on_day, weather_by_day, weather_rows
+from raintap.operators.joins import join_on_day, weather_by_day, weather_rows
 from raintap.sources.tables import RECORD_COLUMNS
 
 # Columns of the joined table: the day, the nine fact columns, then the weather date and rainfall.
@@ -34,16 +34,8 @@ def cleaned_records(records: DataFrame) -> DataFrame:
 
 
 def dated_records(records: DataFrame) -> DataFrame:
-    """:func:`cleaned_records` with the day taken from a lookup of distinct day texts.
-
-    Same columns and values; the strict date parser runs once per distinct
-    text instead of once per fact row.
-    """
-    facts = with_day(records, day_lookup(records)).drop("weight")
-    return facts.withColumns({
-        "n": validation_count("nb_vald"),
-        "categorie_clean": canonical_category("categorie_titre"),
-    })
+    """:func:`cleaned_records`, under the name that day-level reports use."""
+    return cleaned_records(records)
 
 
 def day_sums(records: DataFrame, by_category: bool = False) -> DataFrame:
@@ -67,31 +59,15 @@ def day_sums(records: DataFrame, by_category: bool = False) -> DataFrame:
         F.sum("n_records").alias("n_records"))
 
 
-def day_lookup(records: DataFrame, weather: DataFrame | None = None) -> DataFrame:
-    """``(jour, date_parsed, weight)`` for every distinct day text of ``records``.
+def with_day(facts: DataFrame, weather: DataFrame | None = None) -> DataFrame:
+    """``facts`` with their ``date_parsed``, and ``weight``: how often a row appears in the join to ``weather``.
 
-    Joining facts to this table on the raw text replaces per-row date parsing
-    by a hash lookup; ``weight`` is how many times a row of that day appears
-    in the row-level join to ``weather`` (1 without weather). The table has one
-    row per distinct text and is broadcast only after its size is checked.
+    Without weather every row counts once.
     """
-    days = records.select("jour").distinct().withColumn("date_parsed", service_day("jour"))
+    dated = facts.withColumn("date_parsed", service_day("jour"))
     if weather is None:
-        return days.withColumn("weight", F.lit(1).cast("bigint"))
-    return with_join_weight(days, weather)
-
-
-def with_day(facts: DataFrame, lookup: DataFrame) -> DataFrame:
-    """``facts`` with the columns of a table keyed by day text (``jour``), such as :func:`day_lookup`.
-
-    A NULL day text matches the lookup's NULL row. A text with several lookup
-    rows (a day with several weather rows) repeats its facts, as the row-level
-    join does.
-    """
-    # Cached (one row per distinct day text), so the size check and the join do not both rescan
-    # the day column; a lost executor only recomputes it.
-    small = bounded_broadcast(lookup.withColumnRenamed("jour", "_lookup_jour").cache())
-    return facts.join(small, facts["jour"].eqNullSafe(small["_lookup_jour"]), "left").drop("_lookup_jour")
+        return dated.withColumn("weight", F.lit(1).cast("bigint"))
+    return with_join_weight(dated, weather)
 
 
 def joined_records(records: DataFrame, weather: DataFrame) -> DataFrame:
@@ -100,10 +76,8 @@ def joined_records(records: DataFrame, weather: DataFrame) -> DataFrame:
     Nothing is filtered or deduplicated: a day with two weather rows repeats
     its fact rows, and fact rows with an unreadable day keep NULL weather.
     """
-    days = records.select("jour").distinct().withColumn("date_parsed", service_day("jour"))
     wx = weather_rows(weather).select("weather_day", "date", "rr")
-    lookup = join_on_day(days, wx)
-    return with_day(records, lookup).select(*JOINED_COLUMNS)
+    return join_on_day(records.withColumn("date_parsed", service_day("jour")), wx).select(*JOINED_COLUMNS)
 
 
 def day_multiplicity(weather: DataFrame) -> DataFrame:

@@ -29,8 +29,6 @@ LINES_PER_BATCH = 20_000
 # Consecutive lines of one member kept together when expanded lines are redistributed.
 LINES_PER_CHUNK = 200_000
 
-# Expanded lines are redistributed only when some landed file is larger than this.
-SPREAD_ABOVE_BYTES = 64 * 1024 * 1024
 
 MEMBER_SCHEMA = "path string, member string, bytes long, is_archive boolean"
 LINE_SCHEMA = "path string, member string, line_no long, line string"
@@ -215,22 +213,14 @@ def text_file_lines(files: DataFrame) -> DataFrame:
     return _spread(files.select("path", "content")).mapInPandas(_plain_lines_of, LINE_SCHEMA)
 
 
-def spread_lines(lines: DataFrame, files: DataFrame, chunk: int = LINES_PER_CHUNK,
-                 above_bytes: int = SPREAD_ABOVE_BYTES) -> DataFrame:
+def spread_lines(lines: DataFrame, chunk: int = LINES_PER_CHUNK) -> DataFrame:
     """Redistribute expanded lines in chunks of ``chunk`` consecutive lines of a member.
 
     Expanding an archive is one task however large it is; hashing (path,
     member, line chunk) spreads the parsing and writing that follow over the
-    cluster, so one archive holding a large share of the rows does not hold
-    back the rest of the job. The partitioning is deterministic, so a retried
-    task rebuilds the same chunks. When no file of the listing ``files`` is
-    larger than ``above_bytes`` (read from its ``length`` column, not its
-    content), the lines stay where they were expanded: the extra shuffle would
-    cost more than it saves.
+    cluster. The partitioning is deterministic, so a retried task rebuilds the
+    same chunks.
     """
-    largest = files.agg(F.max("length")).first()[0] or 0
-    if largest <= above_bytes:
-        return lines
     return lines.repartition(F.col("path"), F.col("member"), F.floor(F.col("line_no") / F.lit(chunk)))
 
 

@@ -25,8 +25,8 @@ FACT_HEADER = ("JOUR", "CODE_STIF_TRNS", "CODE_STIF_RES", "CODE_STIF_LIGNE", "LI
 # Members whose name ends like this are quarterly fact files; hourly-profile files end otherwise.
 FACT_SUFFIX = "NB_SURFACE.txt"
 
-# A separator outside double quotes: followed by an even number of quote characters.
-_OUTSIDE_QUOTES = '(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field with the separator before it. Quotes count only if they open the field and close it.
+_FIELD = '%s("(?:[^"]|"")*"(?=%s|$)|[^%s]*)'
 
 
 def is_fact_member(member: Column | str = "member") -> Column:
@@ -39,17 +39,16 @@ def delimiter_name(header: Column | str) -> Column:
 
 
 def split_fields(line: Column | str, delimiter: Column | str) -> Column:
-    """Fields of a line (array of strings), splitting only on separators outside quotes.
+    """Fields of a line (array of strings), splitting only on separators outside quoted fields.
 
-    Quoted fields lose their quotes and ``""`` becomes ``"``; empty fields are
-    empty strings, trailing ones included.
+    Quoted fields lose their quotes and ``""`` becomes ``"``; a quote elsewhere in a field is an
+    ordinary character. Empty fields are empty strings, trailing ones included.
     """
     text = as_column(line)
-    tab = F.split(text, "\t" + _OUTSIDE_QUOTES, -1)
-    semi = F.split(text, ";" + _OUTSIDE_QUOTES, -1)
+    tab, semi = (F.regexp_extract_all(F.concat(F.lit(s), text), F.lit(_FIELD % (s, s, s)), F.lit(1)) for s in "\t;")
     raw = F.when(as_column(delimiter) == "tab", tab).otherwise(semi)
     return F.transform(raw, lambda f: F.when(
-        f.rlike('(?s)^".*"$'),
+        f.rlike('(?s)^"(?:[^"]|"")*"$'),
         F.regexp_replace(F.regexp_extract(f, '(?s)^"(.*)"$', 1), '""', '"')).otherwise(f))
 
 

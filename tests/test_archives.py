@@ -128,7 +128,6 @@ def test_large_archives_spread_their_lines(listing):
     from raintap.sources.archives import spread_lines
 
     lines = archive_lines(listing)
-    assert spread_lines(lines, listing) is lines
-    spread = spread_lines(lines, listing, chunk=2, above_bytes=10)
+    spread = spread_lines(lines, chunk=2)
     assert "RepartitionByExpression" in spread._jdf.queryExecution().logical().toString()
     assert rows(spread) == rows(lines)

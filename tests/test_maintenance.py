@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from raintap.operators.merge import RUN, append_new_batches, stored_batches
+from raintap.operators.merge import RUN, append_new_batches, merged_table, stored_batches
 from raintap.plans import maintenance
 from tests.conftest import rows
 from tests.helpers import record, records_df
@@ -44,11 +44,11 @@ def test_merge_is_idempotent_and_order_free(spark, scratch):
     # Newest rows first, then the older ones, then everything again.
     first = df.where(F.col("published_at") == T2)
     second = df.where(F.col("published_at") == T1)
-    maintenance.upsert_revised_records(first, table, f"{scratch}/s1")
-    maintenance.upsert_revised_records(second, table, f"{scratch}/s2")
-    after_two = rows(spark.read.parquet(table).drop("key_partition"))
-    maintenance.upsert_revised_records(df, table, f"{scratch}/s3")
-    again = rows(spark.read.parquet(table).drop("key_partition"))
+    maintenance.upsert_revised_records(first, table)
+    maintenance.upsert_revised_records(second, table)
+    after_two = rows(merged_table(spark, table).select(*df.columns))
+    maintenance.upsert_revised_records(df, table)
+    again = rows(merged_table(spark, table).select(*df.columns))
     assert after_two == expected and again == expected
 
 
@@ -67,3 +67,35 @@ def test_incremental_ingest_stores_each_batch_once(spark, scratch):
     out = maintenance.incremental_file_ingest(df, table)
     assert rows(out) == rows(df)
     assert rows(maintenance.incremental_file_ingest(df, table)) == rows(df)
+
+
+def test_merge_stopped_before_its_entry_loses_nothing(spark, scratch):
+    df = records_df(spark, REVISED)
+    table = f"{scratch}/current"
+    # Rows that a stopped first merge left behind: no entry names their run.
+    (df.withColumn("key_partition", F.lit(202301)).withColumn(RUN, F.lit("stopped"))
+     .write.partitionBy(RUN, "key_partition").parquet(f"{table}/rows"))
+    assert merged_table(spark, table) is None
+    older = df.where(F.col("published_at") == T1)
+    assert rows(maintenance.upsert_revised_records(older, table)) == rows(maintenance.current_records(older))
+    assert rows(maintenance.upsert_revised_records(df, table)) == rows(maintenance.current_records(df))
+
+
+def test_new_files_are_seen_in_the_same_session(spark, scratch):
+    from raintap.plans import shares
+
+    folder = f"{scratch}/records.parquet"
+    records_df(spark, [record("02/01/2020", "1", "A", "X", "10")]).write.parquet(folder)
+    assert [r[0] for r in shares.yearly_network_totals(spark.read.parquet(folder)).collect()] == [2020]
+    records_df(spark, [record("02/01/2021", "1", "A", "X", "10")]).write.mode("append").parquet(folder)
+    assert sorted(r[0] for r in shares.yearly_network_totals(spark.read.parquet(folder)).collect()) == [2020, 2021]
+
+
+def test_quotes_count_only_where_they_open_a_field(spark):
+    from raintap.sources.delimited import split_fields
+
+    lines = {'a\tBus 5" est\tb': ["a", 'Bus 5" est', "b"], '"x\ty"\t"q ""z"""\t': ["x\ty", 'q "z"', ""],
+             '\t"open\tz': ["", '"open', "z"]}
+    df = spark.createDataFrame([(k,) for k in lines], "line string")
+    got = {r[0]: r[1] for r in df.select("line", split_fields("line", F.lit("tab"))).collect()}
+    assert got == lines
