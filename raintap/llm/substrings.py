@@ -37,6 +37,9 @@ CHUNK = 20_000
 # Bytes of passages after which an index is closed at the last anchor.
 INDEX_BYTES = 4_000_000
 
+# Size, as a power of two, of the bit set that sorts out passages whose anchor stands in one document only.
+FILTER_BITS = 27
+
 # Tells rows apart: a doc_id may come twice with different texts.
 KEY = ("doc_id", "text_key")
 
@@ -151,6 +154,17 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
 
 
+def _shared_anchors(rows: DataFrame) -> np.ndarray:
+    """A bit set of fixed size (16 MB) that holds every anchor found in two documents, and a few others."""
+    place = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
+    words = (rows.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+             .where("low < high").select(F.shiftright(place, 6).alias("word"), place.bitwiseAND(F.lit(63)).alias("bit"))
+             .groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, int(bit))")).alias("bits")).toPandas())
+    bits = np.zeros(1 << FILTER_BITS - 6, np.uint64)
+    bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
+    return bits
+
+
 def repeated_windows(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR, chunk: int = CHUNK) -> DataFrame:
     """``(doc_id, text_key, start, windows)``: stretches of windows that a document with a smaller doc_id has.
 
@@ -159,14 +173,24 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR
     spark = docs.sparkSession
     docs = _keyed(docs).where("doc_id is not null and text is not null")
     rows = store_and_reload(passage_table(docs, window, anchor), new_table_path(spark, "passages"))
+    shared = spark.sparkContext.broadcast(_shared_anchors(rows))
+
+    def may_repeat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch.column("anchor").to_numpy().view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+            bit = shared.value[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))
+            yield batch.filter(pa.array((bit & np.uint64(1)).astype(bool)))
+
+    # Most passages stand alone and go no further.
+    rows = store_and_reload(rows.mapInArrow(may_repeat, rows.schema), new_table_path(spark, "shared_passages"))
     distinct = rows.groupBy("anchor", "passage").agg(F.min("doc_id").alias("first_id"),
                                                      F.max("doc_id").alias("last_id"))
     # A later copy of a whole passage: each of its windows stands in the first one.
     copies = (rows.join(distinct.where("last_id > first_id"), ["anchor", "passage"]).where("doc_id > first_id")
               .select(*KEY, "start", "windows"))
-    shared = (distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
-              .select("anchor", F.ceil(F.col("texts") / chunk).cast("int").alias("chunks")))
-    wanted = (rows.join(distinct.join(shared, "anchor"), ["anchor", "passage"]).where("doc_id = first_id")
+    several = (distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+               .select("anchor", F.ceil(F.col("texts") / chunk).cast("int").alias("chunks")))
+    wanted = (rows.join(distinct.join(several, "anchor"), ["anchor", "passage"]).where("doc_id = first_id")
               .groupBy(*KEY).agg(F.collect_set(F.struct("anchor", "chunks", "start", "windows")).alias("wanted")))
     cut = docs.join(wanted, list(KEY)).mapInArrow(
         _cut(window), "anchor long, chunks int, doc_id long, text_key long, start int, body string")
