@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from raintap.llm.html_blocks import PATH_BUCKETS, Block, blocks
 from raintap.llm.layouts import page as layout
+from raintap.llm.sampling import sampled_rows
 from raintap.llm.words import Texts, steps
 
 WORD_BUCKETS = 1024
@@ -150,7 +151,7 @@ class BlockLabeller:
 
 def train_labeller(pages: DataFrame, sample: int = SAMPLE_PAGES) -> BlockLabeller:
     """A labeller trained on layouts with the words of at most ``sample`` of ``pages(page_id, html)``."""
-    rows = pages.where("html is not null").orderBy(F.xxhash64("page_id"), "page_id").limit(sample).select("html").collect()
+    rows = sampled_rows(pages.where("html is not null"), "page_id", sample).select("html").collect()
     words = [w for r in rows for b in blocks(r["html"]) for w in b.text.replace("<", "").replace("&", "").split()]
     return BlockLabeller().fit(words or ["word"])
 

@@ -17,6 +17,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from raintap.llm.sampling import sampled_rows
+
 ASSIGN = (r"""(?:(?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
@@ -81,9 +83,8 @@ def pair_odds(docs: DataFrame) -> list[float]:
     random = spark.range(RANDOM_STRINGS).select(F.explode(F.array(
         F.substring(digest, 1, 40), F.substring(alike, 1, 40), F.translate(F.substring(alike, 1, 40), "+/=", "-_"),
         F.upper(F.regexp_replace(alike, "[^A-Za-z0-9]", "")))).alias("piece"), F.lit(1).alias("random"))
-    sample = (docs.where("text is not null").orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text"))
-              .limit(SAMPLE_DOCS).select(F.regexp_replace(F.regexp_replace("text", ASSIGN, " "), f"{ACCESS}|{HEX}", " ")
-                                         .alias("text")))
+    sample = (sampled_rows(docs.where("text is not null"), "doc_id", SAMPLE_DOCS).select(F.regexp_replace(F.regexp_replace("text", ASSIGN, " "), f"{ACCESS}|{HEX}", " ")
+                                                                                  .alias("text")))
     ordinary = sample.select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9+/_=-]{4,}"), F.lit(0)))
                              .alias("piece"), F.lit(0).alias("random"))
     pairs = (random.unionByName(ordinary).where("length(piece) > 1")

@@ -20,7 +20,7 @@ VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
 
 # Slots for pieces in a worker's memory (12 bytes each); three quarters full, it starts afresh.
-SLOTS = 1 << 22
+SLOTS = 1 << 21
 
 _CODES = np.arange(256)
 _UPPER = (_CODES >= 65) & (_CODES <= 90)
