@@ -99,10 +99,12 @@ class Benchmark:
         seed = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
         at = np.repeat(at, many)
         text = np.searchsorted(firsts, at, side="right") - 1
+        if not len(text):
+            return []
         item, item_at, doc_at = self.item[seed], self.at[seed], at - firsts[text]
         order = np.lexsort((item, text))
         text, item, item_at, doc_at = text[order], item[order], item_at[order], doc_at[order]
-        cuts = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (item[1:] != item[:-1])][:len(text)])
+        cuts = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (item[1:] != item[:-1])])
         found = []
         for a, b in zip(cuts, np.r_[cuts[1:], len(text)], strict=True):
             need = self.coverage * self.size[item[a]]
