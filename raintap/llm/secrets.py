@@ -37,6 +37,9 @@ RANDOM_STRINGS = 2000
 LEAST_ODDS = 12.0
 LEAST_ODDS_EACH = 0.5
 
+# Weight, in pairs, of the back-off.
+BACK_OFF = 5.0
+
 _FIRST, _CODES = 32, 95
 
 
@@ -76,7 +79,7 @@ def _pair(text: Column, at: Column) -> Column:
 
 
 def pair_odds(docs: DataFrame) -> list[float]:
-    """Log-odds of every pair of characters, random strings against ordinary words, smoothed by one."""
+    """Log-odds of every pair of characters, random strings against ordinary words."""
     spark = docs.sparkSession
     digest = F.sha2(F.col("id").cast("string"), 256)
     alike = F.base64(F.unhex(digest))
@@ -91,12 +94,18 @@ def pair_odds(docs: DataFrame) -> list[float]:
              .select("random", F.explode(F.transform(F.sequence(F.lit(1), F.length("piece") - 1),
                                                      lambda at: _pair(F.col("piece"), at))).alias("pair"))
              .groupBy("random", "pair").count())
-    counts = [[1.0] * _CODES ** 2, [1.0] * _CODES ** 2]
+    counts = [[0.0] * _CODES ** 2, [0.0] * _CODES ** 2]
     for row in pairs.collect():  # at most two numbers for each pair of characters
         counts[row["random"]][row["pair"]] += row["count"]
-    rows = [[sum(c[k:k + _CODES]) for k in range(0, len(c), _CODES)] for c in counts]
-    return [math.log(counts[1][k] / rows[1][k // _CODES]) - math.log(counts[0][k] / rows[0][k // _CODES])
-            for k in range(_CODES ** 2)]
+
+    def logs(n: list[float]) -> list[float]:
+        # A rare first character falls back on how often the second one stands anywhere.
+        first = [sum(n[k:k + _CODES]) for k in range(0, len(n), _CODES)]
+        second = [(sum(n[k::_CODES]) + 1) / (sum(n) + _CODES) for k in range(_CODES)]
+        return [math.log((x + BACK_OFF * second[k % _CODES]) / (first[k // _CODES] + BACK_OFF)) for k, x in enumerate(n)]
+
+    ordinary_logs, random_logs = map(logs, counts)
+    return [r - o for r, o in zip(random_logs, ordinary_logs, strict=True)]
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
