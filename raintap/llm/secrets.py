@@ -4,7 +4,7 @@ Three patterns find assigned passwords and tokens, access keys and long hexadeci
 strings. Everything else that stands in one piece and is long enough is judged by two
 character chains: how likely are its neighbouring characters in random strings, and how
 likely in ordinary words? Both chains are counted on labelled samples: random strings in
-the usual encodings, and the words of a bounded number of documents outside the patterns.
+the usual encodings, and the shorter words of a bounded number of documents outside the patterns.
 
 Only DataFrame functions are used.
 """
@@ -27,6 +27,9 @@ ASSIGN_LENGTH = 12
 # What the chains judge: unbroken strings of this many characters with at least one digit or sign.
 PIECE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z]*[0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 
+# Long strings with a digit may be secrets themselves, so they don't stand for ordinary words.
+CODED = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
+
 KINDS = ("assign", "access", "hex", "random")
 
 # Documents whose words stand for ordinary ones, and random strings of each encoding.
@@ -86,8 +89,8 @@ def pair_odds(docs: DataFrame) -> list[float]:
     random = spark.range(RANDOM_STRINGS).select(F.explode(F.array(
         F.substring(digest, 1, 40), F.substring(alike, 1, 40), F.translate(F.substring(alike, 1, 40), "+/=", "-_"),
         F.upper(F.regexp_replace(alike, "[^A-Za-z0-9]", "")))).alias("piece"), F.lit(1).alias("random"))
-    sample = (sampled_rows(docs.where("text is not null"), "doc_id", SAMPLE_DOCS).select(F.regexp_replace(F.regexp_replace("text", ASSIGN, " "), f"{ACCESS}|{HEX}", " ")
-                                                                                  .alias("text")))
+    sample = (sampled_rows(docs.where("text is not null"), "doc_id", SAMPLE_DOCS).select(F.regexp_replace(F.regexp_replace("text", ASSIGN, " "), f"{ACCESS}|{HEX}|{CODED}", " ")
+              .alias("text"))
     ordinary = sample.select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9+/_=-]{4,}"), F.lit(0)))
                              .alias("piece"), F.lit(0).alias("random"))
     pairs = (random.unionByName(ordinary).where("length(piece) > 1")
