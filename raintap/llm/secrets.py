@@ -89,8 +89,8 @@ def pair_odds(docs: DataFrame) -> list[float]:
     random = spark.range(RANDOM_STRINGS).select(F.explode(F.array(
         F.substring(digest, 1, 40), F.substring(alike, 1, 40), F.translate(F.substring(alike, 1, 40), "+/=", "-_"),
         F.upper(F.regexp_replace(alike, "[^A-Za-z0-9]", "")))).alias("piece"), F.lit(1).alias("random"))
-    sample = (sampled_rows(docs.where("text is not null"), "doc_id", SAMPLE_DOCS).select(F.regexp_replace(F.regexp_replace("text", ASSIGN, " "), f"{ACCESS}|{HEX}|{CODED}", " ")
-              .alias("text"))
+    without = F.regexp_replace(F.regexp_replace("text", ASSIGN, " "), f"{ACCESS}|{HEX}|{CODED}", " ")
+    sample = sampled_rows(docs.where("text is not null"), "doc_id", SAMPLE_DOCS).select(without.alias("text"))
     ordinary = sample.select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9+/_=-]{4,}"), F.lit(0)))
                              .alias("piece"), F.lit(0).alias("random"))
     pairs = (random.unionByName(ordinary).where("length(piece) > 1")
