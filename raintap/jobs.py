@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from raintap.operators.storage import new_table_path, store_and_reload
 from raintap.plans import approx, ingest, landed, lines, maintenance, models, network_days, quality, rain_study, shares, weather
-from raintap.sources.tables import RECORDS, as_glob, read_landed, read_records, read_responses, read_weather, table_path
-from raintap.streaming import records as streams
+from raintap.sources.tables import LANDED, RECORDS, as_glob, read_landed, read_records, read_responses, read_weather, table_path
+from raintap.streaming import landed as landed_stream, records as streams
 
 
 def _rw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -341,6 +341,13 @@ def stream_weekly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.stream_weekly_windows(_record_source(spark, data_dir), out, ckpt)
 
 
+def stream_landed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_paths(spark, "stream_landed_ingest")
+    path = table_path(data_dir, LANDED)
+    files = spark.readStream.schema(spark.read.parquet(path).schema).parquet(as_glob(path))
+    return landed_stream.stream_landed_ingest(files, out, ckpt)
+
+
 def line_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.line_identity_groups(read_records(spark, data_dir))
 

@@ -104,7 +104,7 @@ def partitioned_joined_table(records: DataFrame, weather: DataFrame, path: str)
     The counts are read back from the stored table, one small aggregate per
     partition column value.
     """
-    joined = joined_records(records, weather).withColumn("year", F.year("date_parsed"))
+    joined = joined_records(records, weather).withColumn("year", F.year("date_parsed")).hint("rebalance", "year")
     write_parquet(joined, path, partition_by=["year"])
     stored = records.sparkSession.read.parquet(path)
     return stored.groupBy("year").agg(F.count(F.lit(1)).alias("row_count"))

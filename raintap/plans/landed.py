@@ -25,6 +25,7 @@ from raintap.sources.archives import (
     text_file_lines,
 )
 from raintap.sources.delimited import (
+    FACT_SUFFIX,
     bind_by_header,
     canonical_fact_rows,
     is_fact_member,
@@ -39,13 +40,13 @@ def scan_zip_members(landed: DataFrame) -> DataFrame:
 
 
 def _fact_lines(landed: DataFrame) -> DataFrame:
-    """Lines of the archives' fact members (one expansion), spread when an archive is large."""
-    return spread_lines(archive_lines(landed).where(is_fact_member("member")))
+    """Lines of the archives' fact members; other members are never expanded."""
+    return spread_lines(archive_lines(landed, FACT_SUFFIX))
 
 
 def _headers(landed: DataFrame) -> DataFrame:
     """Header table of the fact members, from first lines only."""
-    return member_headers(archive_first_lines(landed))
+    return member_headers(archive_first_lines(landed, FACT_SUFFIX))
 
 
 def fact_file_headers(landed: DataFrame) -> DataFrame:

@@ -14,6 +14,9 @@ Two long-standing conventions of these reports are the defaults, and each can be
   without weather falls into one NULL "day" (``group_day="date"``); pass
   ``group_day="date_parsed"`` to count each service day separately;
 * the line ranking totals 2016-2023 and leaves 2024 out of the total.
+
+Every analysis also runs on a stored joined table (``plans.ingest``): pass that table as
+``records`` and no weather.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from raintap.functions.cleaning import RAIN_SPLITS, rain_bucket, validation_count
+from raintap.functions.cleaning import RAIN_SPLITS, canonical_category, rain_bucket, rainfall_mm, validation_count
 from raintap.operators.aggregates import (
     STUDY_YEARS,
     group_sum,
@@ -39,9 +42,10 @@ from raintap.plans.sql import JOINED_CTE, RECORDS_CTE, WEATHER_CTE, with_ctes
 RANKED_YEARS = tuple(range(2016, 2024))
 
 
-def weekday_profile(records: DataFrame, weather: DataFrame) -> DataFrame:
+def weekday_profile(records: DataFrame, weather: DataFrame | None = None) -> DataFrame:
     """Mean daily validations per weekday (1 = Sunday); NULL-day records form one day."""
-    daily = with_join_weight(day_sums(records), weather)
+    daily = day_sums(records)
+    daily = daily.withColumn("weight", F.lit(1)) if weather is None else with_join_weight(daily, weather)
     daily = daily.select(
         F.dayofweek("date_parsed").alias("day_of_week"),
         (F.col("total_validations") * F.col("weight")).alias("total_validations"),
@@ -49,31 +53,41 @@ def weekday_profile(records: DataFrame, weather: DataFrame) -> DataFrame:
     return mean_of_totals(daily, ["day_of_week"]).select("day_of_week", "avg_validations").orderBy("day_of_week")
 
 
-def _rain_groups(records: DataFrame, weather: DataFrame, keys: Sequence[str],
+def _joined_day_sums(joined: DataFrame) -> DataFrame:
+    """A stored joined table summed per day, weather row and canonical category."""
+    sums = joined.groupBy("date_parsed", "date", "rr", "categorie_titre").agg(
+        F.sum(validation_count("nb_vald").cast("bigint")).alias("total_validations"))
+    return sums.select("date_parsed", "date", "total_validations", rainfall_mm("rr").alias("mm"),
+                       canonical_category("categorie_titre").alias("categorie_clean"))
+
+
+def _rain_groups(records: DataFrame, weather: DataFrame | None, keys: Sequence[str],
                  group_day: str, splits: Sequence[float]) -> DataFrame:
     """Per (group day, rain level, *keys): sum of counts over the joined rows."""
-    daily = day_sums(records, by_category="categorie_clean" in keys)
-    wx = weather_rows(weather).select("weather_day", "date", "mm")
-    joined = join_on_day(daily, wx)
+    if weather is None:
+        joined = _joined_day_sums(records)
+    else:
+        daily = day_sums(records, by_category="categorie_clean" in keys)
+        joined = join_on_day(daily, weather_rows(weather).select("weather_day", "date", "mm"))
     joined = joined.withColumn(
         "rain_bucket_id", rain_bucket(F.coalesce(F.col("mm"), F.lit(0.0)), splits))
     return group_sum(joined, [group_day, "rain_bucket_id", *keys], value="total_validations")
 
 
-def rain_impact(records: DataFrame, weather: DataFrame, group_day: str = "date",
+def rain_impact(records: DataFrame, weather: DataFrame | None = None, group_day: str = "date",
                 splits: Sequence[float] = RAIN_SPLITS) -> DataFrame:
     """Mean daily validations and number of days per rain level (0 dry, 1 medium, 2 heavy)."""
     groups = _rain_groups(records, weather, [], group_day, splits)
     return mean_of_totals(groups, ["rain_bucket_id"]).orderBy("rain_bucket_id")
 
 
-def rain_impact_by_service_day(records: DataFrame, weather: DataFrame,
+def rain_impact_by_service_day(records: DataFrame, weather: DataFrame | None = None,
                                splits: Sequence[float] = RAIN_SPLITS) -> DataFrame:
     """``rain_impact`` with each service day its own group, days without weather included."""
     return rain_impact(records, weather, group_day="date_parsed", splits=splits)
 
 
-def rain_impact_by_category(records: DataFrame, weather: DataFrame, group_day: str = "date",
+def rain_impact_by_category(records: DataFrame, weather: DataFrame | None = None, group_day: str = "date",
                             splits: Sequence[float] = RAIN_SPLITS) -> DataFrame:
     """Mean daily validations and day count per rain level and canonical ticket category."""
     groups = _rain_groups(records, weather, ["categorie_clean"], group_day, splits)
@@ -105,7 +119,7 @@ def _rank_lines(wide: DataFrame, k: int) -> DataFrame:
     return wide.orderBy(*order).limit(k)
 
 
-def top_lines_by_year(records: DataFrame, weather: DataFrame, k: int = 20,
+def top_lines_by_year(records: DataFrame, weather: DataFrame | None = None, k: int = 20,
                       years: Sequence[int] = STUDY_YEARS,
                       total_years: Sequence[int] = RANKED_YEARS) -> DataFrame:
     """The ``k`` busiest lines with yearly columns, ranked on the ``total_years`` total.
@@ -119,7 +133,7 @@ def top_lines_by_year(records: DataFrame, weather: DataFrame, k: int = 20,
     return _rank_lines(wide, k)
 
 
-def top_lines_all_years(records: DataFrame, weather: DataFrame, k: int = 20,
+def top_lines_all_years(records: DataFrame, weather: DataFrame | None = None, k: int = 20,
                         years: Sequence[int] = STUDY_YEARS) -> DataFrame:
     """The ``k`` busiest lines, every year zero-filled and counted in the total."""
     return top_lines_by_year(records, weather, k, years, total_years=years)

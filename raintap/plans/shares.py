@@ -17,12 +17,14 @@ def _dated(records: DataFrame) -> DataFrame:
 
 def yearly_network_totals(records: DataFrame) -> DataFrame:
     """Per year (NULL for unreadable days): validations, service days, active lines, records."""
-    facts = dated_records(records).withColumn("year", F.year("date_parsed"))
-    return facts.groupBy("year").agg(
-        F.sum(F.col("n").cast("bigint")).alias("total_validations"),
+    # Distinct counts copy their input once each, so they run over a row per day and line.
+    line_days = dated_records(records).groupBy("date_parsed", "code_stif_ligne").agg(
+        F.sum(F.col("n").cast("bigint")).alias("n"), F.count(F.lit(1)).alias("rows"))
+    return line_days.groupBy(F.year("date_parsed").alias("year")).agg(
+        F.sum("n").alias("total_validations"),
         F.countDistinct("date_parsed").alias("num_days"),
         F.countDistinct("code_stif_ligne").alias("n_lines"),
-        F.count(F.lit(1)).alias("n_records"))
+        F.sum("rows").alias("n_records"))
 
 
 def category_share_by_year(records: DataFrame) -> DataFrame:

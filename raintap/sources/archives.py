@@ -5,17 +5,20 @@ The input is a DataFrame shaped like Spark's ``binaryFile`` source
 stored listing or from ``spark.read.format("binaryFile")`` over a landing folder.
 
 Spark has no ZIP codec, so opening archives is the one step that runs Python
-on executors (``mapInPandas``); it streams each member and emits bounded
-batches of lines, so a large member never sits whole in memory. An archive
-cannot be split, so archives are spread one per task first. Everything after
-the lines exist - header detection, field splitting, binding by column name -
-is Spark SQL.
+on executors (``mapInPandas``). An archive is first taken apart into its members,
+still compressed; the members are dealt out over the cluster and each is then
+expanded as a stream, in bounded batches of lines, so a large member never sits
+whole in memory. Everything after the lines exist - header detection, field
+splitting, binding by column name - is Spark SQL.
 """
 
 from __future__ import annotations
 
 import codecs
+import gzip
 import io
+import shutil
+import struct
 import zipfile
 from collections.abc import Iterator
 
@@ -32,6 +35,10 @@ LINES_PER_CHUNK = 200_000
 
 MEMBER_SCHEMA = "path string, member string, bytes long, is_archive boolean"
 LINE_SCHEMA = "path string, member string, line_no long, line string"
+PACKED_SCHEMA = "path string, member string, packed binary"
+
+# Start of a gzip file without name or time, for content packed by deflate.
+GZIP_HEAD = bytes([0x1F, 0x8B, 8, 0, 0, 0, 0, 0, 0, 255])
 
 
 def _open_zip(content: bytes | None) -> zipfile.ZipFile | None:
@@ -43,10 +50,27 @@ def _open_zip(content: bytes | None) -> zipfile.ZipFile | None:
         return None
 
 
-def _is_utf8(zf: zipfile.ZipFile, name: str) -> bool:
+def _members(zf: zipfile.ZipFile, suffix: str) -> list[zipfile.ZipInfo]:
+    return [info for info in zf.infolist() if not info.is_dir() and info.filename.endswith(suffix)]
+
+
+def _packed(content: bytes, zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> bytes:
+    """One member as a gzip file. Deflated members, the usual kind, are cut out without expanding them."""
+    if info.compress_type == zipfile.ZIP_DEFLATED and not info.flag_bits & 1:
+        name, extra = struct.unpack_from("<HH", content, info.header_offset + 26)
+        start = info.header_offset + 30 + name + extra
+        return b"".join((GZIP_HEAD, content[start:start + info.compress_size],
+                         struct.pack("<II", info.CRC, info.file_size & 0xFFFFFFFF)))
+    out = io.BytesIO()
+    with zf.open(info) as raw, gzip.GzipFile(fileobj=out, mode="wb", compresslevel=1) as packed:
+        shutil.copyfileobj(raw, packed)
+    return out.getvalue()
+
+
+def _is_utf8(packed: bytes) -> bool:
     decoder = codecs.getincrementaldecoder("utf-8")()
     try:
-        with zf.open(name) as fh:
+        with gzip.open(io.BytesIO(packed)) as fh:
             for chunk in iter(lambda: fh.read(1 << 20), b""):
                 decoder.decode(chunk)
         decoder.decode(b"", final=True)
@@ -55,11 +79,14 @@ def _is_utf8(zf: zipfile.ZipFile, name: str) -> bool:
     return True
 
 
-def _member_lines(zf: zipfile.ZipFile, name: str) -> Iterator[tuple[int, str]]:
-    """Numbered lines of one member: split at LF, a CR before LF dropped, no line after a final LF."""
-    encoding = "utf-8" if _is_utf8(zf, name) else "iso-8859-1"
-    with zf.open(name) as raw:
-        text = io.TextIOWrapper(raw, encoding=encoding, newline="\n")
+def _member_lines(packed: bytes) -> Iterator[tuple[int, str]]:
+    """Numbered lines of one member: split at LF, a CR before LF dropped, no line after a final LF.
+
+    The encoding depends on the whole member, so a first pass finds it: holding the expanded text
+    instead would take memory without bound.
+    """
+    encoding = "utf-8" if _is_utf8(packed) else "iso-8859-1"
+    with gzip.open(io.BytesIO(packed), "rt", encoding=encoding, newline="\n") as text:
         for no, line in enumerate(text, start=1):
             if line.endswith("\n"):
                 line = line[:-1]
@@ -99,22 +126,29 @@ def _plain_lines_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(buf, columns=["path", "member", "line_no", "line"])
 
 
+def _packed_members_of(suffix: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for path, content in zip(pdf["path"], pdf["content"]):
+                zf = _open_zip(content)
+                if zf is None:
+                    continue
+                with zf:
+                    for info in _members(zf, suffix):
+                        yield pd.DataFrame({"path": [path], "member": [info.filename],
+                                            "packed": [_packed(bytes(content), zf, info)]})
+    return run
+
+
 def _lines_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     buf: list[tuple[str, str, int, str]] = []
     for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
-            zf = _open_zip(content)
-            if zf is None:
-                continue
-            with zf:
-                for info in zf.infolist():
-                    if info.is_dir():
-                        continue
-                    for no, line in _member_lines(zf, info.filename):
-                        buf.append((path, info.filename, no, line))
-                        if len(buf) >= LINES_PER_BATCH:
-                            yield pd.DataFrame(buf, columns=["path", "member", "line_no", "line"])
-                            buf = []
+        for path, member, packed in zip(pdf["path"], pdf["member"], pdf["packed"]):
+            for no, line in _member_lines(bytes(packed)):
+                buf.append((path, member, no, line))
+                if len(buf) >= LINES_PER_BATCH:
+                    yield pd.DataFrame(buf, columns=["path", "member", "line_no", "line"])
+                    buf = []
     if buf:
         yield pd.DataFrame(buf, columns=["path", "member", "line_no", "line"])
 
@@ -129,22 +163,22 @@ def _decode_first_line(raw: bytes) -> str:
         return raw.decode("iso-8859-1")
 
 
-def _first_lines_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        rows = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            zf = _open_zip(content)
-            if zf is None:
-                continue
-            with zf:
-                for info in zf.infolist():
-                    if info.is_dir():
-                        continue
-                    with zf.open(info.filename) as fh:
-                        raw = fh.readline()
-                    if raw:
-                        rows.append((path, info.filename, 1, _decode_first_line(raw)))
-        yield pd.DataFrame(rows, columns=["path", "member", "line_no", "line"])
+def _first_lines_of(suffix: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = []
+            for path, content in zip(pdf["path"], pdf["content"]):
+                zf = _open_zip(content)
+                if zf is None:
+                    continue
+                with zf:
+                    for info in _members(zf, suffix):
+                        with zf.open(info) as fh:
+                            raw = fh.readline()
+                        if raw:
+                            rows.append((path, info.filename, 1, _decode_first_line(raw)))
+            yield pd.DataFrame(rows, columns=["path", "member", "line_no", "line"])
+    return run
 
 
 def _plain_first_lines_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -173,35 +207,30 @@ def _members_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["path", "member", "bytes", "is_archive"])
 
 
-def _spread(landed: DataFrame, per_task: int = 1) -> DataFrame:
-    """One landed file per task: archives are unsplittable, so they are the unit of parallelism."""
-    n = landed.select("path").count()
-    return landed.repartitionByRange(max(1, -(-n // per_task)), "path")
-
-
-def archive_lines(landed: DataFrame) -> DataFrame:
+def archive_lines(landed: DataFrame, suffix: str = "") -> DataFrame:
     """One row per text line of every member of every ZIP archive: ``(path, member, line_no, line)``.
 
-    Members are UTF-8, or ISO-8859-1 when not valid UTF-8. Files that are not
-    ZIP archives give no rows.
+    Only members whose name ends in ``suffix`` are expanded, each on its own wherever the cluster has
+    room. Members are UTF-8, or ISO-8859-1 when not valid UTF-8. Files that are not ZIP archives give
+    no rows.
     """
-    files = _spread(landed.select("path", "content"))
-    return files.mapInPandas(_lines_of, LINE_SCHEMA)
+    members = landed.select("path", "content").mapInPandas(_packed_members_of(suffix), PACKED_SCHEMA)
+    return members.repartition("path", "member").mapInPandas(_lines_of, LINE_SCHEMA)
 
 
-def archive_first_lines(landed: DataFrame) -> DataFrame:
-    """The first line of every archive member, reading only the start of each member.
+def archive_first_lines(landed: DataFrame, suffix: str = "") -> DataFrame:
+    """The first line of every archive member named like ``suffix``, reading only the start of each member.
 
     Header lines come from here rather than from the full expansion, so binding
     lines to their headers never unzips an archive twice. (The line is decoded
     on its own: UTF-8 when that line is valid UTF-8, else ISO-8859-1.)
     """
-    return _spread(landed.select("path", "content")).mapInPandas(_first_lines_of, LINE_SCHEMA)
+    return landed.select("path", "content").mapInPandas(_first_lines_of(suffix), LINE_SCHEMA)
 
 
 def text_file_first_lines(files: DataFrame) -> DataFrame:
     """The first line of every plain text file, named like :func:`text_file_lines`."""
-    return _spread(files.select("path", "content")).mapInPandas(_plain_first_lines_of, LINE_SCHEMA)
+    return files.select("path", "content").repartition("path").mapInPandas(_plain_first_lines_of, LINE_SCHEMA)
 
 
 def text_file_lines(files: DataFrame) -> DataFrame:
@@ -210,13 +239,13 @@ def text_file_lines(files: DataFrame) -> DataFrame:
     ``member`` is the file's name, so extracted fact files go through the same
     header-bound parsing as archive members.
     """
-    return _spread(files.select("path", "content")).mapInPandas(_plain_lines_of, LINE_SCHEMA)
+    return files.select("path", "content").repartition("path").mapInPandas(_plain_lines_of, LINE_SCHEMA)
 
 
 def spread_lines(lines: DataFrame, chunk: int = LINES_PER_CHUNK) -> DataFrame:
     """Redistribute expanded lines in chunks of ``chunk`` consecutive lines of a member.
 
-    Expanding an archive is one task however large it is; hashing (path,
+    Expanding a member is one task however large it is; hashing (path,
     member, line chunk) spreads the parsing and writing that follow over the
     cluster. The partitioning is deterministic, so a retried task rebuilds the
     same chunks.
@@ -230,8 +259,7 @@ def archive_members(landed: DataFrame) -> DataFrame:
     ``bytes`` is the member's uncompressed size, or the file's length.
     Only the archives' central directories are read.
     """
-    files = _spread(landed.select("path", "content", "length"))
-    return files.mapInPandas(_members_of, MEMBER_SCHEMA)
+    return landed.select("path", "content", "length").mapInPandas(_members_of, MEMBER_SCHEMA)
 
 
 def binary_listing(spark, folder: str, glob: str | None = None) -> DataFrame:

@@ -15,9 +15,12 @@ filters of whatever query consumes them down to the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from raintap.operators.joins import bounded_broadcast
+from raintap.sources.delimited import header_names, split_fields
+
 RECORDS = "validation_records"
 WEATHER = "weather_obs"
 LANDED = "landed_files"
@@ -71,20 +74,22 @@ WEATHER_FILE_COLUMNS = ("poste", "date", "rr", "tn", "tx", "tm", "um", "ffm")
 def read_weather_files(spark: SparkSession, paths: str | list[str], null_value: str | None = None) -> DataFrame:
     """Station files (``;``-separated, header line, decimal commas) as weather rows, all text.
 
-    Columns are bound by header name, case ignored; ``file_name`` is the name
-    of the file each row came from. Blank fields stay empty strings unless
-    ``null_value`` names the text that stands for a missing value.
+    Each file's fields are bound by its own header line, the one that names ``DATE``, so files may order
+    their columns differently; case is ignored and a file without such a line gives no rows.
+    ``file_name`` is the name of the file each row came from. Blank fields are empty strings unless
+    ``null_value`` names the text that stands for a missing value; columns a file lacks are NULL.
     """
-    reader = (spark.read.option("sep", ";").option("header", True).option("inferSchema", False)
-              .option("recursiveFileLookup", True))
-    if null_value is not None:
-        reader = reader.option("nullValue", null_value)
-    df = reader.csv(paths)
-    lower = {c.lower().strip(): c for c in df.columns}
-    def text(c: str):
-        value = F.col(f"`{lower[c]}`")
-        # Spark's CSV reader gives NULL for an empty unquoted field; a file cannot say NULL otherwise.
-        return F.coalesce(value, F.lit("")) if null_value is None else value
-
-    cols = [text(c).alias(c) if c in lower else F.lit(None).cast("string").alias(c) for c in WEATHER_FILE_COLUMNS]
-    return df.select(*cols, F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"))
+    lines = (spark.read.option("recursiveFileLookup", True).text(paths)
+             .select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")))
+    is_header = F.col("line").rlike(r'(?i)(^|;)\uFEFF?\s*"?date"?\s*(;|$)')
+    headers = (lines.where(is_header).groupBy("file").agg(F.first("line").alias("header"))
+               .select("file", header_names("header", F.lit(";")).alias("names")))
+    rows = (lines.where(~is_header & (F.trim("line") != "")).join(bounded_broadcast(headers), "file")
+            .withColumn("fields", split_fields("line", F.lit(";"))))
+
+    def text(name: str) -> Column:
+        at = F.array_position("names", name.upper()).cast("int")
+        value = F.coalesce(F.try_element_at("fields", at), F.lit(""))
+        return F.when(at > 0, value if null_value is None else F.nullif(value, F.lit(null_value))).alias(name)
+
+    return rows.select(*map(text, WEATHER_FILE_COLUMNS), F.element_at(F.split("file", "/"), -1).alias("file_name"))

@@ -16,10 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raintap.plans.landed import landed_bound_lines
-from raintap.sources.delimited import canonical_fact_rows, misshapen_lines
+from raintap.sources.delimited import FACT_HEADER, canonical_fact_rows, misshapen_lines
 
 BATCH = "stream_batch"
 
+# Columns of the stored rows.
+ROW_SCHEMA = ", ".join(["path string, member string, line_no long", *(f"{c.lower()} string" for c in FACT_HEADER),
+                        f"{BATCH} long"])
+
 # Columns of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -45,8 +49,13 @@ def stream_landed_ingest(files: DataFrame, out_path: str, checkpoint: str, root:
                          trigger: dict | None = None) -> DataFrame:
     """Canonical fact rows of every landed archive, appended as files arrive.
 
-    Misshapen lines go to ``out_path-quarantine``. Returns the stored rows.
+    ``files`` has the columns of a landed-files listing, from :func:`landed_file_stream` or from a stored
+    listing read as a stream. Misshapen lines go to ``out_path-quarantine``. Returns the stored rows: an
+    empty table if nothing has arrived.
     """
+    spark = files.sparkSession
+    # Makes the folder, so that the stored rows can be read before the first of them arrives.
+    spark.createDataFrame([], ROW_SCHEMA).write.mode("append").partitionBy(BATCH).parquet(out_path)
     quarantine_path = f"{out_path}-quarantine"
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
@@ -62,4 +71,4 @@ def stream_landed_ingest(files: DataFrame, out_path: str, checkpoint: str, root:
     q = (files.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
          .trigger(**(trigger or {"availableNow": True})).start())
     q.awaitTermination()
-    return files.sparkSession.read.parquet(out_path).drop(BATCH)
+    return spark.read.schema(ROW_SCHEMA).parquet(out_path).drop(BATCH)

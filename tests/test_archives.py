@@ -5,6 +5,7 @@ import io
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from raintap.plans import landed
 from raintap.sources.archives import archive_lines
@@ -131,3 +132,23 @@ def test_large_archives_spread_their_lines(listing):
     spread = spread_lines(lines, chunk=2)
     assert "RepartitionByExpression" in spread._jdf.queryExecution().logical().toString()
     assert rows(spread) == rows(lines)
+
+
+def test_members_are_expanded_apart_and_decoys_not_at_all(spark):
+    # Made-up members; the decoy's content is damaged, so expanding it would fail.
+    names = [f"2019_T{q}_NB_SURFACE.txt" for q in range(1, 5)]
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for name in names:
+            zf.writestr(name, f"{name}\n" * 3)
+        zf.writestr("2019_T1_PROFIL_SURFACE.txt", b"decoy" * 50, zipfile.ZIP_STORED)
+    data = buf.getvalue().replace(b"decoydecoy", b"DECOYdecoy")
+    listing = spark.createDataFrame([("a", bytearray(data))], "path string, content binary")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = (archive_lines(listing, "NB_SURFACE.txt").withColumn("task", F.spark_partition_id())
+               .groupBy("member").agg(F.count("line"), F.min("task"), F.max("task")).collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted((r[0], r[1]) for r in got) == [(n, 3) for n in names]
+    assert all(r[2] == r[3] for r in got) and len({r[2] for r in got}) > 1

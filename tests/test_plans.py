@@ -51,18 +51,17 @@ def test_year_partitions_are_pruned(spark, data_root, scratch):
 
 
 def test_merge_reads_only_touched_partitions(spark, scratch):
-    from pyspark.sql import functions as F
-
-    from raintap.operators.merge import BUCKET, touched_partitions
-    from raintap.plans.maintenance import service_month, upsert_revised_records
+    from raintap.operators.merge import BUCKET, merged_table
+    from raintap.plans.maintenance import upsert_revised_records
     from tests.helpers import record, records_df
 
     recs = records_df(spark, [record(f"01/{m:02d}/2020", "001", "Bus 1", "NAVIGO", str(m)) for m in range(1, 13)])
-    table = f"{scratch}/current"
-    upsert_revised_records(recs, table, f"{scratch}/s1")
-    revised = records_df(spark, [record("02/03/2020", "001", "Bus 1", "NAVIGO", "9")]).withColumn(
-        BUCKET, service_month())
-    read = touched_partitions(spark.read.parquet(table), revised)
-    assert "PartitionFilters: [isnotnull(key_partition" in _plan(read) and "202003" in _plan(read)
-    assert [r[0] for r in read.select(BUCKET).distinct().collect()] == [202003]
-    assert read.where(F.col("nb_vald") == "3").count() == 1
+    upsert_revised_records(recs, f"{scratch}/current")
+    read = merged_table(spark, f"{scratch}/current", [202003])
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")  # plans print their filters whole
+    try:
+        filters = _plan(read).split("PartitionFilters: [")[1].split("PushedFilters")[0]
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert f"isnotnull({BUCKET}" in filters and "202003" in filters and "202004" not in filters
+    assert [(r[BUCKET], r["nb_vald"]) for r in read.collect()] == [(202003, "3")]

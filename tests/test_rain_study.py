@@ -123,3 +123,30 @@ def test_sample_rows_exact_size_and_multiset_subset(spark):
     sample = ingest.sample_rows(df, 300, total)
     assert sample.count() == 300 and sample.exceptAll(df).count() == 0
     assert ingest.sample_rows(df, 6000, total).count() == total
+
+
+def test_study_on_the_stored_joined_table(spark, scratch):
+    # A repeated weather day counts its records twice in both.
+    raw = records_df(spark, FACTS), weather_df(spark, [*WEATHER, weather_row("20231230", "3,0")])
+    stored = ingest.ingest_joined_table(*raw, f"{scratch}/joined").joined
+    for study in (rain_study.weekday_profile, rain_study.rain_impact, rain_study.rain_impact_by_service_day,
+                  rain_study.rain_impact_by_category, rain_study.top_lines_by_year, rain_study.top_lines_all_years):
+        want = rows(study(*raw), sort=False)
+        assert want and rows(study(stored), sort=False) == want
+
+
+def test_yearly_totals(tables):
+    from raintap.plans import shares
+
+    got = {r[0]: tuple(r[1:]) for r in shares.yearly_network_totals(tables[0]).collect()}
+    assert got == {2023: (166, 2, 3, 5), 2024: (420, 4, 2, 5)}
+
+
+def test_operator_shares(spark):
+    from raintap.plans import shares
+
+    facts = [record("01/01/2023", "001", "A", "NAVIGO", "30", trns="100"), record("02/01/2023", "002", "B", "NAVIGO", "30"),
+             record("02/01/2023", "003", "C", "NAVIGO", "20", trns="200"), record(None, "004", "D", "NAVIGO", "9")]
+    got = [r.asDict() for r in shares.operator_share_by_year(records_df(spark, facts)).orderBy("code_stif_trns").collect()]
+    assert [(r["code_stif_trns"], r["total_validations"], r["n_lines"], r["share"]) for r in got] == [
+        ("100", 60, 2, 0.75), ("200", 20, 1, 0.25)]

@@ -125,6 +125,16 @@ def test_landed_archive_stream_takes_each_file_once(spark, scratch):
     assert spark.read.parquet(f"{out}-quarantine").count() == 1
 
 
+def test_landed_archive_stream_without_files_is_empty(spark, scratch):
+    import os
+
+    from raintap.streaming.landed import landed_file_stream, stream_landed_ingest
+
+    os.makedirs(f"{scratch}/landing")
+    got = stream_landed_ingest(landed_file_stream(spark, f"{scratch}/landing"), f"{scratch}/out", f"{scratch}/ckpt")
+    assert got.columns[:3] == ["path", "member", "line_no"] and got.count() == 0
+
+
 def test_late_rows_boundary_is_strict(spark, scratch):
     day = dt.datetime(2023, 1, 1)
     edge = day + dt.timedelta(days=180)

@@ -36,3 +36,12 @@ def test_station_files(spark, scratch):
     assert got == [("98999001", "20190101", "0,4", "1,0", "5,0", "3,0", "80", "2,1", "meteo-2019"),
                    ("98999001", "20190102", "", "1,0", "5,0", "", "81", "2,0", "meteo-2019"),
                    ("98999001", "20200101", "3,2", "0,0", "4,0", "2,0", "90", "5,0", "meteo-2020")]
+
+
+def test_station_files_with_different_column_orders(spark, scratch):
+    # Made-up observations: rainfall and minimum temperature change places.
+    _write(f"{scratch}/meteo-2019", b"POSTE;DATE;RR;TN\n98999001;20190101;0,4;1,0\n")
+    _write(f"{scratch}/meteo-2020", b"POSTE;DATE;TN;RR\r\n98999001;20200101;-3,5;7,2\r\n98999001;20200102;mq;1,0\r\n")
+    got = read_weather_files(spark, scratch, null_value="mq").select("date", "rr", "tn", "tx")
+    assert rows(got) == [("20190101", "0,4", "1,0", None), ("20200101", "7,2", "-3,5", None),
+                         ("20200102", "1,0", None, None)]
