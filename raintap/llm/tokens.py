@@ -1,7 +1,8 @@
 """Token ids of whole texts from a word-level BPE vocabulary.
 
 The vocabulary drops white space and lower-cases, so a text's ids are those of its words
-in a row, and a word's ids are those of its letters and of the signs after them. Each
+in a row, and a word's ids are those of its letters and of the signs after them. Added
+tokens, such as an end mark written out in a text, are pieces of their own. Each
 worker process keeps the ids of the pieces it has met and sends only new ones through
 the tokenizer.
 """
@@ -9,6 +10,7 @@ the tokenizer.
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -41,7 +43,8 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile(b"|".join(map(re.escape, sorted(added, key=len, reverse=True))) or b"(?!)")
         self.end_id = end_id
         self._forget()
 
@@ -51,16 +54,23 @@ class Encoder:
         self.pool, self.begin, self.size = np.zeros(1 << 16, np.uint32), np.zeros(1, np.int64), np.zeros(1, np.int64)
         self.used = 0
 
-    @staticmethod
-    def _pieces(texts: Texts) -> tuple[np.ndarray, ...]:
+    def _pieces(self, texts: Texts) -> tuple[np.ndarray, ...]:
         """``(starts, ends, firsts, hashes, words)``: words cut after an ASCII letter that a sign follows.
 
+        Added tokens are cut out whole.
+
         ``words`` are the numbers of the pieces that begin a word.
         """
         starts, ends, _ = texts.words()
         words = starts
         data = texts.data
         cuts = np.flatnonzero(_LETTER[data[:-1]] & _SIGN[data[1:]]) + 1
+        spans = np.array([found.span() for found in self.added.finditer(data)], np.int64).reshape(-1, 2)
+        if len(spans):
+            within = np.searchsorted(texts.bounds, spans[:, 0], side="right") == np.searchsorted(texts.bounds, spans[:, 1])
+            first, last = spans[within].T
+            free = np.searchsorted(first, cuts, side="right") == np.searchsorted(last, cuts)
+            cuts = np.concatenate((cuts[free], np.setdiff1d(first, starts), np.setdiff1d(last, ends)))
         marks = np.zeros(len(data) + 1, bool)
         marks[starts] = marks[cuts] = True
         starts = np.flatnonzero(marks)
