@@ -24,11 +24,11 @@ ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 ASSIGN_LENGTH = 12
 
-# What the chains judge: unbroken strings of this many characters with at least one digit or sign.
-PIECE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z]*[0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
+# What the chains judge: unbroken strings of at least this many characters.
+PIECE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}"
 
-# Long strings with a digit may be secrets themselves, so they don't stand for ordinary words.
-CODED = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
+# Those with a digit or a capital after a small letter may be secrets themselves, so they don't stand for ordinary words.
+CODED = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-]*(?:[0-9]|[a-z][A-Z]))[A-Za-z0-9+/_=-]{12,}"
 
 KINDS = ("assign", "access", "hex", "random")
 
@@ -116,7 +116,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     ``spans`` lists ``kind:start:end`` in code points, end exclusive, by start and then kind, with
     commas between; ``base_sha256`` is the SHA-256 of that list without the random strings. Random
-    strings that touch a match of a pattern are not listed again. NULL texts have no secrets.
+    strings are not listed again if a match of a pattern holds them whole, or if they end in an
+    assigned password or token. NULL texts have no secrets.
     """
     # A constant that Spark computes once, not a column of the data.
     odds = F.from_json(F.lit(json.dumps([round(x, 4) for x in pair_odds(docs)])), "array<double>")
@@ -130,7 +131,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     found = docs.select(F.col("doc_id").cast("long"), text.alias("text")).withColumn("base", base_spans(F.col("text")))
     found = found.withColumn("pieces", F.when(F.col("text").rlike(PIECE), _spans(F.col("text"), PIECE, 3))
                              .otherwise(F.array().cast(NO_SPANS)))
-    free = F.filter("pieces", lambda p: ~F.exists("base", lambda b: (b["start"] < p["end"]) & (p["start"] < b["end"])))
+    free = F.filter("pieces", lambda p: ~F.exists("base", lambda b: (p["end"] <= b["end"]) & (
+        (b["start"] <= p["start"]) | (b["kind"] == 0) & (b["start"] < p["end"]))))
     found = found.withColumn("more", F.filter(free, lambda p: looks_random(p["match"])))
 
     def listed(spans: Column) -> Column:
