@@ -31,6 +31,9 @@ MASKED_COUNT = "Moins de 5"
 # Rain levels: dry below 1 mm, medium from 1 mm, heavy from 15 mm (left-closed bins).
 RAIN_SPLITS = (1.0, 15.0)
 
+# Digits of a line code as published.
+LINE_CODE_WIDTH = 6
+
 # Ticket categories: (substring of the lower-cased text, canonical name), first match wins.
 CATEGORY_RULES = (
     ("solidarit", "contrat solidarite"),
@@ -111,6 +114,17 @@ def canonical_category(text: Column | str = "categorie_titre",
     return expr
 
 
+def line_code(code: Column | str = "code_stif_ligne", width: int = LINE_CODE_WIDTH) -> Column:
+    """Line code with its leading zeros restored: digits only are written with at least ``width`` digits.
+
+    Other codes, and NULL, stay as stored.
+    """
+    c = as_column(code)
+    number = F.regexp_replace(c, r"^0+(?=[0-9])", "")
+    return F.when(c.rlike(r"^[0-9]+\z"),
+                  F.when(F.length(number) < width, F.lpad(number, width, "0")).otherwise(number)).otherwise(c)
+
+
 def normalized_label(text: Column | str = "libelle_ligne") -> Column:
     """Line label compared loosely: trimmed, inner white space collapsed, lower-cased."""
     return F.lower(F.trim(F.regexp_replace(as_column(text), r"\s+", " ")))

@@ -14,9 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from raintap.operators.storage import new_table_path, store_and_reload
-from raintap.plans import approx, ingest, landed, lines, maintenance, models, network_days, quality, rain_study, shares, weather
-from raintap.sources.tables import LANDED, RECORDS, as_glob, read_landed, read_records, read_responses, read_weather, table_path
-from raintap.streaming import landed as landed_stream, records as streams
+from raintap.plans import (
+    approx, hourly, ingest, landed, lines, maintenance, models, network_days, quality, rain_study, recovery, report,
+    revisions, shares, star_schema, weather,
+)
+from raintap.sources.tables import (
+    LANDED, RECORDS, WEATHER, as_glob, read_landed, read_records, read_responses, read_weather, table_path,
+)
+from raintap.streaming import landed as landed_stream, records as streams, study as study_stream
 
 
 def _rw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -291,8 +296,29 @@ def reconcile_landed_with_records(spark: SparkSession, data_dir: str) -> DataFra
     return landed.reconcile_landed_with_records(rows, read_records(spark, data_dir))
 
 
+def hourly_line_validations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hourly.hourly_line_validations(read_landed(spark, data_dir), new_table_path(spark, "surface_lines"))
+
+
+def rain_study_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.rain_study_report(read_landed(spark, data_dir), read_weather(spark, data_dir),
+                                    new_table_path(spark, "landed_joined"))
+
+
 # Stored records tables.
 
+def reporting_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    return star_schema.reporting_star_schema(*_rw(spark, data_dir), new_table_path(spark, "star_schema")).facts
+
+
+def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revisions.revision_impact(read_records(spark, data_dir))
+
+
+def publication_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revisions.publication_history(read_records(spark, data_dir), new_table_path(spark, "publications"))
+
+
 def upsert_revised_records(spark: SparkSession, data_dir: str) -> DataFrame:
     table = new_table_path(spark, "current_records")
     return maintenance.upsert_revised_records(read_records(spark, data_dir), table)
@@ -305,8 +331,8 @@ def incremental_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 # Streams over the published rows. The records table's files are the stream source; a
 # deployment points the same jobs at the folder where new file versions land.
 
-def _record_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = table_path(data_dir, RECORDS)
+def _record_source(spark: SparkSession, data_dir: str, table: str = RECORDS) -> DataFrame:
+    path = table_path(data_dir, table)
     schema = spark.read.parquet(path).schema
     return streams.record_stream(spark, as_glob(path), schema, files_per_batch=1)
 
@@ -316,6 +342,12 @@ def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
     return base, f"{base}-checkpoint"
 
 
+def stream_rain_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_paths(spark, "stream_rain_study")
+    return study_stream.stream_rain_study(_record_source(spark, data_dir), _record_source(spark, data_dir, WEATHER),
+                                          out, ckpt)
+
+
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _stream_paths(spark, "stream_daily_totals")
     return streams.stream_daily_totals(_record_source(spark, data_dir), out, ckpt)
@@ -348,6 +380,10 @@ def stream_landed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed_stream.stream_landed_ingest(files, out, ckpt)
 
 
+def line_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recovery.line_recovery(read_records(spark, data_dir))
+
+
 def line_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.line_identity_groups(read_records(spark, data_dir))
 
@@ -358,6 +394,10 @@ def rain_effect_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.rain_effect_regression(*_rw(spark, data_dir))
 
 
+def weather_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.weather_effects(*_rw(spark, data_dir))
+
+
 def daily_ridership_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.daily_ridership_model(*_rw(spark, data_dir))
 

@@ -47,24 +47,23 @@ def weather_rows(weather: DataFrame) -> DataFrame:
 def weather_by_day(weather: DataFrame) -> DataFrame:
     """One row per readable weather day.
 
-    ``mm`` is the largest cleaned rainfall of the day's rows; ``tm`` and ``ffm``
-    the largest readable mean temperature and mean wind speed (NULL when none);
+    ``mm`` is the largest cleaned rainfall of the day's rows; ``rr``, ``tm``, ``um`` and
+    ``ffm`` the largest readable rainfall, mean temperature, humidity and wind speed (NULL when none);
     ``weather_rows`` how many rows the day has, i.e. how many times the
     row-level join repeats each of its records.
     """
+    readings = ("rr", "tm", "um", "ffm")
     return (
         weather.select(
             weather_day("date").alias("weather_day"),
             rainfall_mm("rr").alias("mm"),
-            F.nanvl(decimal_comma("tm", "double"), F.lit(None).cast("double")).alias("tm"),
-            F.nanvl(decimal_comma("ffm", "double"), F.lit(None).cast("double")).alias("ffm"),
+            *[F.nanvl(decimal_comma(c, "double"), F.lit(None).cast("double")).alias(c) for c in readings],
         )
         .where(F.col("weather_day").isNotNull())
         .groupBy("weather_day")
         .agg(
             F.max("mm").alias("mm"),
-            F.max("tm").alias("tm"),
-            F.max("ffm").alias("ffm"),
+            *[F.max(c).alias(c) for c in readings],
             F.count(F.lit(1)).alias("weather_rows"),
         )
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raintap.functions.cleaning import service_day, validation_count
@@ -21,8 +21,6 @@ from raintap.sources.archives import (
     archive_lines,
     archive_members,
     spread_lines,
-    text_file_first_lines,
-    text_file_lines,
 )
 from raintap.sources.delimited import (
     FACT_SUFFIX,
@@ -32,6 +30,7 @@ from raintap.sources.delimited import (
     member_headers,
     misshapen_lines,
 )
+from raintap.sources.text_lines import numbered_lines
 
 
 def scan_zip_members(landed: DataFrame) -> DataFrame:
@@ -126,13 +125,12 @@ def reconcile_landed_with_records(landed_rows: DataFrame, records: DataFrame) ->
     return out.withColumn("difference", F.col("landed_total") - F.col("records_total"))
 
 
-def fact_text_files(files: DataFrame) -> LandedIngest:
-    """Canonical fact rows of extracted quarterly files (a binary-file listing), plus misshapen lines.
+def fact_text_files(spark: SparkSession, folder: str, glob: str = f"*{FACT_SUFFIX}") -> LandedIngest:
+    """Canonical fact rows of extracted quarterly files, plus misshapen lines.
 
-    Loose files beside the year folders are read like the others; select the
-    fact files when listing (``binary_listing(folder, glob="*NB_SURFACE.txt")``)
-    so hourly-profile files are never opened.
+    Loose files beside the year folders are read like the others, and hourly-profile files are never
+    opened. Large files are read by several tasks.
     """
-    bound = bind_by_header(spread_lines(text_file_lines(files)),
-                           member_headers(text_file_first_lines(files)))
+    text = numbered_lines(spark, folder, glob)
+    bound = bind_by_header(text.lines, member_headers(text.first_lines))
     return LandedIngest(canonical_fact_rows(bound), misshapen_lines(bound))

@@ -95,37 +95,6 @@ def _member_lines(packed: bytes) -> Iterator[tuple[int, str]]:
             yield no, line
 
 
-def _text_lines(content: bytes) -> Iterator[tuple[int, str]]:
-    """Numbered lines of a plain text file, with the same rules as archive members."""
-    buf = io.BytesIO(content)
-    try:
-        content.decode("utf-8")
-        encoding = "utf-8"
-    except UnicodeDecodeError:
-        encoding = "iso-8859-1"
-    text = io.TextIOWrapper(buf, encoding=encoding, newline="\n")
-    for no, line in enumerate(text, start=1):
-        if line.endswith("\n"):
-            line = line[:-1]
-            if line.endswith("\r"):
-                line = line[:-1]
-        yield no, line
-
-
-def _plain_lines_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    buf: list[tuple[str, str, int, str]] = []
-    for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
-            name = path.rsplit("/", 1)[-1]
-            for no, line in _text_lines(bytes(content or b"")):
-                buf.append((path, name, no, line))
-                if len(buf) >= LINES_PER_BATCH:
-                    yield pd.DataFrame(buf, columns=["path", "member", "line_no", "line"])
-                    buf = []
-    if buf:
-        yield pd.DataFrame(buf, columns=["path", "member", "line_no", "line"])
-
-
 def _packed_members_of(suffix: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -181,17 +150,6 @@ def _first_lines_of(suffix: str):
     return run
 
 
-def _plain_first_lines_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        rows = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            data = bytes(content or b"")
-            if data:
-                first = data.split(b"\n", 1)[0] + (b"\n" if b"\n" in data else b"")
-                rows.append((path, path.rsplit("/", 1)[-1], 1, _decode_first_line(first)))
-        yield pd.DataFrame(rows, columns=["path", "member", "line_no", "line"])
-
-
 def _members_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         rows = []
@@ -228,20 +186,6 @@ def archive_first_lines(landed: DataFrame, suffix: str = "") -> DataFrame:
     return landed.select("path", "content").mapInPandas(_first_lines_of(suffix), LINE_SCHEMA)
 
 
-def text_file_first_lines(files: DataFrame) -> DataFrame:
-    """The first line of every plain text file, named like :func:`text_file_lines`."""
-    return files.select("path", "content").repartition("path").mapInPandas(_plain_first_lines_of, LINE_SCHEMA)
-
-
-def text_file_lines(files: DataFrame) -> DataFrame:
-    """One row per line of plain text files (a binary-file listing): ``(path, member, line_no, line)``.
-
-    ``member`` is the file's name, so extracted fact files go through the same
-    header-bound parsing as archive members.
-    """
-    return files.select("path", "content").repartition("path").mapInPandas(_plain_lines_of, LINE_SCHEMA)
-
-
 def spread_lines(lines: DataFrame, chunk: int = LINES_PER_CHUNK) -> DataFrame:
     """Redistribute expanded lines in chunks of ``chunk`` consecutive lines of a member.
 

@@ -25,8 +25,12 @@ FACT_HEADER = ("JOUR", "CODE_STIF_TRNS", "CODE_STIF_RES", "CODE_STIF_LIGNE", "LI
 # Members whose name ends like this are quarterly fact files; hourly-profile files end otherwise.
 FACT_SUFFIX = "NB_SURFACE.txt"
 
+# Text between quotes, in which "" stands for a quote. Possessive repeats never backtrack, so that
+# fields of any length fit Java's stack.
+_QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
+
 # One field with the separator before it. Quotes count only if they open the field and close it.
-_FIELD = '%s("(?:[^"]|"")*"(?=%s|$)|[^%s]*)'
+_FIELD = f"%s({_QUOTED}(?=%s|$)|[^%s]*+)"
 
 
 def is_fact_member(member: Column | str = "member") -> Column:
@@ -48,7 +52,7 @@ def split_fields(line: Column | str, delimiter: Column | str) -> Column:
     tab, semi = (F.regexp_extract_all(F.concat(F.lit(s), text), F.lit(_FIELD % (s, s, s)), F.lit(1)) for s in "\t;")
     raw = F.when(as_column(delimiter) == "tab", tab).otherwise(semi)
     return F.transform(raw, lambda f: F.when(
-        f.rlike('(?s)^"(?:[^"]|"")*"$'),
+        f.rlike(f"^{_QUOTED}$"),
         F.regexp_replace(F.regexp_extract(f, '(?s)^"(.*)"$', 1), '""', '"')).otherwise(f))
 
 
@@ -58,23 +62,23 @@ def header_names(line: Column | str, delimiter: Column | str) -> Column:
                        lambda f: F.upper(F.trim(f)))
 
 
-def member_headers(lines: DataFrame) -> DataFrame:
-    """``(path, member, delimiter, columns)`` from the first line of every fact member."""
-    first = lines.where((F.col("line_no") == 1) & is_fact_member("member"))
+def member_headers(lines: DataFrame, suffix: str = FACT_SUFFIX) -> DataFrame:
+    """``(path, member, delimiter, columns)`` from the first line of every member named like ``suffix``."""
+    first = lines.where((F.col("line_no") == 1) & F.col("member").endswith(suffix))
     delim = delimiter_name("line")
     return first.select("path", "member", delim.alias("delimiter"),
                         header_names("line", delim).alias("columns"))
 
 
 def bind_by_header(lines: DataFrame, headers: DataFrame,
-                   names: Sequence[str] = FACT_HEADER) -> DataFrame:
-    """Data lines of fact members with fields bound to ``names`` by header position.
+                   names: Sequence[str] = FACT_HEADER, suffix: str = FACT_SUFFIX) -> DataFrame:
+    """Data lines of members named like ``suffix`` with fields bound to ``names`` by header position.
 
     Returns ``path, member, line_no``, one lower-case column per name (NULL when
     the header lacks it), ``n_fields`` and ``n_header``. The header table has one
     row per member and is broadcast after its size is checked.
     """
-    data = lines.where((F.col("line_no") > 1) & is_fact_member("member"))
+    data = lines.where((F.col("line_no") > 1) & F.col("member").endswith(suffix))
     h = bounded_broadcast(headers.withColumnsRenamed({"path": "h_path", "member": "h_member"}))
     joined = data.join(h, (data["path"] == h["h_path"]) & (data["member"] == h["h_member"]))
     joined = joined.withColumn("fields", split_fields("line", "delimiter"))

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from raintap.operators.merge import RUN, append_new_batches, merged_table, stored_batches
+from raintap.operators.merge import RUN, TableWriter, append_new_batches, merged_table, stored_batches
 from raintap.plans import maintenance
 from tests.conftest import rows
 from tests.helpers import record, records_df
@@ -99,3 +99,28 @@ def test_quotes_count_only_where_they_open_a_field(spark):
     df = spark.createDataFrame([(k,) for k in lines], "line string")
     got = {r[0]: r[1] for r in df.select("line", split_fields("line", F.lit("tab"))).collect()}
     assert got == lines
+
+
+def test_replaced_rows_are_cleared_and_started_readers_finish(spark, scratch):
+    path = f"{scratch}/cleared"
+    table = TableWriter(spark, path)
+    key, order, month = maintenance.RECORD_KEY, maintenance.REVISION_ORDER, maintenance.service_month()
+
+    def version(count, days=("01/01/2023", "01/02/2023")):
+        at = T1 + dt.timedelta(days=int(count))
+        return records_df(spark, [record(d, "001", "Bus", "NAVIGO", count, published=at) for d in (*days, None)])
+
+    for count in "123":
+        table.merge(version(count), key, order, month)
+    reader = table.read()
+    table.merge(version("4", ["01/02/2023"]), key, order, month)
+    assert table.clear() == 0  # replaced just now
+    assert sorted(r["nb_vald"] for r in reader.collect()) == ["3", "3", "3"]
+    assert table.clear(grace_seconds=0) == 8
+    assert sorted(r["nb_vald"] for r in merged_table(spark, path).collect()) == ["3", "4", "4"]
+    assert spark.read.parquet(f"{path}/rows").count() == 3
+    # Another writer takes over, and leaves what it did not write.
+    later = TableWriter(spark, path)
+    later.merge(version("5"), key, order, month)
+    assert later.clear(grace_seconds=0) == 0 and spark.read.parquet(f"{path}/rows").count() == 6
+    assert sorted(r["nb_vald"] for r in later.read().collect()) == ["5", "5", "5"]

@@ -3,8 +3,8 @@
 import os
 
 from raintap.plans.landed import fact_text_files
-from raintap.sources.archives import binary_listing
 from raintap.sources.tables import read_weather_files
+from raintap.sources.text_lines import numbered_lines
 from tests.conftest import rows
 
 
@@ -21,8 +21,7 @@ def test_fact_files_in_folders_and_loose(spark, scratch):
     _write(f"{scratch}/2023_T1_NB_SURFACE.txt",
            (header.replace("\t", ";") + '01/01/2023;100;1000;000002;"A;B";Navigo;5\n').encode("iso-8859-1"))
     _write(f"{scratch}/data-rs-2019/2019_T1_PROFIL_SURFACE.txt", b"JOUR\tHEURE\n04/03/2019\t8\n")
-    files = binary_listing(spark, scratch, glob="*NB_SURFACE.txt")
-    got = sorted(r[1:] for r in rows(fact_text_files(files).records))
+    got = sorted(r[1:] for r in rows(fact_text_files(spark, scratch).records))
     assert got == [("2019_T1_NB_SURFACE.txt", 2, "04/03/2019", "100", "1000", "000001", "Bus 1", "NAVIGO", "12"),
                    ("2023_T1_NB_SURFACE.txt", 2, "01/01/2023", "100", "1000", "000002", "A;B", "Navigo", "5")]
 
@@ -45,3 +44,31 @@ def test_station_files_with_different_column_orders(spark, scratch):
     got = read_weather_files(spark, scratch, null_value="mq").select("date", "rr", "tn", "tx")
     assert rows(got) == [("20190101", "0,4", "1,0", None), ("20200101", "7,2", "-3,5", None),
                          ("20200102", "1,0", None, None)]
+
+
+def test_large_files_are_numbered_across_the_tasks_that_read_them(spark, scratch):
+    big = [f"line {i} {'x' * (i % 90)}" for i in range(1, 20_001)]
+    _write(f"{scratch}/in/a folder/big.txt", "\n".join(big).encode())
+    _write(f"{scratch}/in/latin.txt", "é\r\n\r\nplain\n".encode("iso-8859-1"))
+    _write(f"{scratch}/in/utf8.txt", "é;ü\n".encode())
+    _write(f"{scratch}/in/empty.txt", b"")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        text = numbered_lines(spark, f"{scratch}/in", glob="*.txt")
+        assert text.lines.rdd.getNumPartitions() > 5
+        got = sorted(r[1:] for r in text.lines.collect())
+        heads = sorted(r[1:] for r in text.first_lines.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    small = [("latin.txt", 1, "é"), ("latin.txt", 2, ""), ("latin.txt", 3, "plain"), ("utf8.txt", 1, "é;ü")]
+    assert got == [("big.txt", i, line) for i, line in enumerate(big, start=1)] + small
+    assert heads == [("big.txt", 1, big[0]), ("latin.txt", 1, "é"), ("utf8.txt", 1, "é;ü")]
+
+
+def test_quoted_fields_of_any_length(spark, scratch):
+    label = 'He said ""x"";\t' * 10_000
+    header = "JOUR;CODE_STIF_TRNS;CODE_STIF_RES;CODE_STIF_LIGNE;LIBELLE_LIGNE;CATEGORIE_TITRE;NB_VALD\n"
+    _write(f"{scratch}/2022_T3_NB_SURFACE.txt", (header + f'01/07/2022;1;2;3;"{label}";Navigo;5\n').encode())
+    [row] = fact_text_files(spark, scratch).records.collect()
+    assert row["libelle_ligne"] == label.replace('""', '"') and row["nb_vald"] == "5"
