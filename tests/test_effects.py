@@ -39,9 +39,9 @@ def test_what_the_rows_do_not_determine_is_none(spark):
 
 def test_weather_effects_equal_numpy_least_squares(spark):
     rng = np.random.default_rng(5)
-    days = [dt.date(2021, 12, 1) + dt.timedelta(days=i) for i in range(150)]
-    wx = np.round(rng.uniform(0, 20, size=(150, 4)), 1)
-    totals = np.round(np.exp(8 - 0.01 * wx[:, 0] + 0.02 * wx[:, 1]) + rng.uniform(0, 300, 150)).astype(int)
+    days = [dt.date(2021, 12, 1) + dt.timedelta(days=i) for i in range(500)]
+    wx = np.round(rng.uniform(0, 20, size=(500, 4)), 1)
+    totals = np.round(np.exp(8 - 0.01 * wx[:, 0] + 0.02 * wx[:, 1]) + rng.uniform(0, 300, 500)).astype(int)
     text = [[str(v).replace(".", ",") for v in row] for row in wx]
     # Made-up readings: one day lacks rainfall (0 mm), one humidity (left out), one comes twice.
     text[3][0], wx[3, 0], text[4][2] = None, 0.0, "mq"
@@ -51,8 +51,8 @@ def test_weather_effects_equal_numpy_least_squares(spark):
     facts += [record(f"{d:%d/%m/%Y}", "2", "A", "N", "1") for d in days] + [record("01/01/2020", "1", "A", "N", "5")]
     got = {r[0]: r[1:] for r in rows(weather_effects(records_df(spark, facts), weather_df(spark, readings)))}
 
-    used = [i for i in range(150) if i != 4]
-    columns = [np.ones(149)]
+    used = [i for i in range(500) if i != 4]
+    columns = [np.ones(499)]
     for level in (lambda d: d.weekday(), lambda d: d.month, lambda d: d.year):
         values = [level(days[i]) for i in used]
         columns += [np.array([v == x for v in values], float) for x in sorted(set(values))[1:]]
@@ -60,6 +60,6 @@ def test_weather_effects_equal_numpy_least_squares(spark):
     y = np.log(totals[used])
     assert np.linalg.matrix_rank(design) == design.shape[1]
     beta, rss, _, _ = np.linalg.lstsq(design, y, rcond=None)
-    errors = np.sqrt(rss[0] / (149 - design.shape[1]) * np.diag(np.linalg.inv(design.T @ design)))
+    errors = np.sqrt(rss[0] / (499 - design.shape[1]) * np.diag(np.linalg.inv(design.T @ design)))
     for i, name in enumerate(("rr", "tm", "um", "ffm")):
-        assert got[name] == pytest.approx((beta[i - 4], errors[i - 4], 149), rel=1e-6)
+        assert got[name] == pytest.approx((beta[i - 4], errors[i - 4], 499), rel=1e-6)
