@@ -30,6 +30,11 @@ PIECE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}"
 # Those with a digit or a capital after a small letter may be secrets themselves, so they don't stand for ordinary words.
 CODED = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-]*(?:[0-9]|[a-z][A-Z]))[A-Za-z0-9+/_=-]{12,}"
 
+NO_SPANS = "array<struct<start:int,kind:int,end:int,match:string>>"
+
+# Matches whose places are added up together.
+BLOCK = 256
+
 KINDS = ("assign", "access", "hex", "random")
 
 # Documents whose words stand for ordinary ones, and random strings of each encoding.
@@ -46,33 +51,38 @@ BACK_OFF = 5.0
 _FIRST, _CODES = 32, 95
 
 
-def _spans(text: Column, pattern: str, kind: int, keep: str | None = None) -> Column:
-    """Places of all matches as ``(start, kind, end)``; ``keep`` is the least length of group 1, if any."""
-    regex = F.lit(pattern)
-    found, between = F.regexp_extract_all(text, regex, F.lit(0)), F.split(text, pattern, -1)
-    group = F.regexp_extract_all(text, regex, F.lit(1)) if keep else found
-
-    def place(match: Column, at: Column) -> Column:
-        before = F.aggregate(F.slice(between, 1, at + 1), F.lit(0), lambda n, x: n + F.length(x))
-        start = F.aggregate(F.slice(found, 1, at), before, lambda n, x: n + F.length(x))
-        long_enough = F.length(F.get(group, at)) >= int(keep or 0)
-        return F.struct(start.alias("start"), F.lit(kind).alias("kind"), (start + F.length(match)).alias("end"),
-                        long_enough.alias("ok"), match.alias("match"))
+def _running_totals(part: Column, start: Column) -> Column:
+    """``start`` plus the sum of ``part`` up to each of its elements."""
+    first = F.struct(start.cast("int").alias("total"), F.array().cast("array<int>").alias("all"))
+    return F.aggregate(part, first, lambda seen, x: F.struct(
+        (seen["total"] + x).alias("total"), F.concat(seen["all"], F.array(seen["total"] + x)).alias("all")), lambda seen: seen["all"])
 
-    return F.filter(F.transform(found, place), lambda s: s["ok"])
 
+def with_spans(rows: DataFrame, name: str, pattern: str, kind: int, least: int = 0) -> DataFrame:
+    """``rows`` with the places of all matches in ``text`` as ``name``: ``(start, kind, end, match)``.
 
-NO_SPANS = "array<struct<start:int,kind:int,end:int,ok:boolean,match:string>>"
-
-
-def base_spans(text: Column) -> Column:
-    """All matches of the three patterns."""
-    none = F.array().cast(NO_SPANS)
-    return F.concat(
-        F.when(text.rlike(ASSIGN[:-2] + "{%d,})" % ASSIGN_LENGTH), _spans(text, ASSIGN, 0, str(ASSIGN_LENGTH)))
-        .otherwise(none),
-        F.when(text.contains("AKIA"), _spans(text, ACCESS, 1)).otherwise(none),
-        F.when(text.rlike(HEX), _spans(text, HEX, 2)).otherwise(none))
+    ``least`` is the least length of the pattern's group, if any. Each step is a column of its own, and no
+    function called per match refers to the text, so that long texts take time in proportion.
+    """
+    text = F.col("text")
+    rows = rows.withColumn("_has", text.rlike(pattern))
+    rows = rows.withColumns({"_found": F.when(F.col("_has"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))),
+                             "_between": F.when(F.col("_has"), F.split(text, pattern, -1))})
+    # A match starts after all gaps and matches before it. Totals run over blocks first, then within each.
+    steps = F.zip_with("_between", F.concat(F.array(F.lit("")), "_found"), lambda gap, match: F.length(gap) + F.length(match))
+    rows = rows.withColumn("_steps", steps)
+    rows = rows.withColumn("_blocks", F.transform(F.sequence(F.lit(1), F.size("_steps"), F.lit(BLOCK)),
+                                                  lambda at: F.slice("_steps", at, BLOCK)))
+    sums = F.transform("_blocks", lambda part: F.aggregate(part, F.lit(0), lambda total, x: total + x))
+    before = F.concat(F.array(F.lit(0)), _running_totals(sums, F.lit(0)))
+    rows = rows.withColumn("_before", F.slice(before, F.lit(1), F.size("_blocks")))
+    starts = F.flatten(F.zip_with("_blocks", "_before", _running_totals))
+    spans = F.zip_with(F.slice(starts, F.lit(1), F.size("_found")), "_found", lambda start, match: F.struct(
+        start.alias("start"), F.lit(kind).alias("kind"), (start + F.length(match)).alias("end"), match.alias("match")))
+    if least:
+        spans = F.filter(spans, lambda s: F.length(F.regexp_extract(s["match"], pattern, 1)) >= least)
+    spans = F.when(F.col("_has"), spans).otherwise(F.array().cast(NO_SPANS))
+    return rows.withColumn(name, spans).drop("_has", "_found", "_between", "_steps", "_blocks", "_before")
 
 
 def _pair(text: Column, at: Column) -> Column:
@@ -127,13 +137,17 @@ def find_secrets(docs: DataFrame) -> DataFrame:
                             lambda total, at: total + F.get(odds, _pair(piece, at)))
         return score >= F.greatest(F.lit(LEAST_ODDS), LEAST_ODDS_EACH * (F.length(piece) - 1))
 
-    text = F.coalesce("text", F.lit(""))
-    found = docs.select(F.col("doc_id").cast("long"), text.alias("text")).withColumn("base", base_spans(F.col("text")))
-    found = found.withColumn("pieces", F.when(F.col("text").rlike(PIECE), _spans(F.col("text"), PIECE, 3))
-                             .otherwise(F.array().cast(NO_SPANS)))
-    free = F.filter("pieces", lambda p: ~F.exists("base", lambda b: (p["end"] <= b["end"]) & (
-        (b["start"] <= p["start"]) | (b["kind"] == 0) & (b["start"] < p["end"]))))
-    found = found.withColumn("more", F.filter(free, lambda p: looks_random(p["match"])))
+    found = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    found = with_spans(found, "assigned", ASSIGN, 0, ASSIGN_LENGTH)
+    found = with_spans(with_spans(found, "keys", ACCESS, 1), "hexes", HEX, 2)
+    found = with_spans(found, "pieces", PIECE, 3)
+    # Matches of the other two patterns never reach beyond a piece.
+    whole = f"^({ACCESS}|{HEX})$"
+    random = found.withColumn("pieces", F.filter("pieces", lambda p: ~p["match"].rlike(whole) & looks_random(p["match"])))
+    found = random.select(
+        "doc_id", F.concat("assigned", "keys", "hexes").alias("base"),
+        F.filter("pieces", lambda p: ~F.exists("assigned", lambda b: (p["end"] <= b["end"]) & (b["start"] < p["end"])))
+        .alias("more"))
 
     def listed(spans: Column) -> Column:
         names = F.array(*map(F.lit, KINDS))
