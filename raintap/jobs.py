@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from raintap.operators.storage import new_table_path, store_and_reload
 from raintap.plans import (
     approx, hourly, ingest, landed, lines, maintenance, models, network_days, quality, rain_study, recovery, report,
-    revisions, shares, star_schema, weather,
+    revisions, shares, special_days, star_schema, weather,
 )
 from raintap.sources.tables import (
     LANDED, RECORDS, WEATHER, as_glob, read_landed, read_records, read_responses, read_weather, table_path,
@@ -388,6 +388,16 @@ def line_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.line_identity_groups(read_records(spark, data_dir))
 
 
+# Days against the usual level of their surroundings.
+
+def holiday_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return special_days.holiday_impact(read_records(spark, data_dir))
+
+
+def rain_aftermath(spark: SparkSession, data_dir: str) -> DataFrame:
+    return special_days.rain_aftermath(*_rw(spark, data_dir))
+
+
 # Models.
 
 def rain_effect_regression(spark: SparkSession, data_dir: str) -> DataFrame:
