@@ -82,6 +82,30 @@ def page(rng: np.random.Generator, words: list[str]) -> tuple[str, list[bool]]:
                     block(f"<{tag}>", say(1, 40), f"</{tag}>", False)
         parts.append(close(wrapper))
 
+    def items() -> None:
+        """A list, a table, terms with their meanings, or code: all main text."""
+        kind, many = one(["ul", "ol", "table", "dl", "pre"]), rng.integers(1, 7)
+        parts.append(f"<{kind}>")
+        if kind == "table":
+            columns = rng.integers(1, 5)
+            for row in range(many + 1):
+                parts.append("<tr>")
+                for column in range(columns):
+                    cell = "th" if row == 0 or (column == 0 and many % 2) else "td"
+                    block(f"<{cell}>", say(1, 6), f"</{cell}>", True)
+                parts.append("</tr>")
+        elif kind == "pre":
+            block("<code>", say(1, 40), "</code>", True)
+        else:
+            link = rng.random() < 0.2
+            for _ in range(many):
+                if kind == "dl":
+                    block("<dt>", say(1, 4), "</dt>", True)
+                    block("<dd>", say(1, 30), "</dd>", True)
+                else:
+                    block("<li>" + '<a href="/x">' * link, say(1, 15), "</a>" * link + "</li>", True)
+        parts.append(f"</{kind}>")
+
     kinds = list(OTHER)
     for kind in ("header", "menu", "notice", "advert"):
         if rng.random() < 0.45:
@@ -95,6 +119,8 @@ def page(rng: np.random.Generator, words: list[str]) -> tuple[str, list[bool]]:
         tag = one(["p", "p", "p", "p", "p", "h2", "li", "blockquote", "td", "div", "pre", "figcaption", "h3"])
         link = one(["", "", "", '<a href="/x">'])
         block(f"<{tag}>{link}", say(1, 5) + ("</a> " if link else " ") + say(1, 80), f"</{tag}>", True)
+        if rng.random() < 0.12:
+            items()
         if rng.random() < 0.06:
             other(one(kinds))
     parts.append(close(wrapper))
