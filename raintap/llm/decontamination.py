@@ -169,7 +169,7 @@ def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``docs`` without the rows that contain a benchmark item."""
+    """``docs`` without the rows that contain a benchmark item; NULL texts contain none."""
     for block in benchmark_blocks(spark.read.parquet(f"{sf_dir}/benchmark.parquet")):
         shared = spark.sparkContext.broadcast(block)
 

@@ -243,7 +243,7 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The rows of ``docs`` that pass the rules and the forest, with all their columns."""
+    """The rows of ``docs`` that pass the rules and the forest, with all their columns; NULL texts fail."""
     model = train_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
