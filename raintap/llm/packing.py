@@ -135,5 +135,5 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``docs`` packed into sequences of at most 4096 tokens."""
+    """``docs`` packed into sequences of at most 4096 tokens; NULL texts count as empty."""
     return pack(docs, vocabulary_path())
