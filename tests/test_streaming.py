@@ -1,10 +1,12 @@
 """Streams over files arriving in a folder give the batch answers, across a stop and restart."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from raintap import jobs
 from raintap.plans import ingest, maintenance
 from raintap.streaming import records as streams
 from tests.conftest import rows
@@ -146,3 +148,14 @@ def test_late_rows_boundary_is_strict(spark, scratch):
     ]).coalesce(1).write.parquet(f"{folder}/batch=0")
     got = rows(streams.stream_late_rows(_source(spark, folder), f"{scratch}/late", f"{scratch}/late-ckpt"))
     assert [(r[0], r[2]) for r in got] == [("after", 1)]
+
+
+@pytest.mark.parametrize("job", ["stream_joined_records"])
+def test_small_files_share_a_batch(spark, scratch, monkeypatch, job):
+    _all(spark).repartition(6).write.parquet(f"{scratch}/validation_records.parquet")
+    weather = weather_df(spark, [weather_row("20230101", "2,0"), weather_row("20230102", "3,0")])
+    weather.repartition(2).write.parquet(f"{scratch}/weather_obs.parquet")
+    monkeypatch.setattr(jobs, "new_table_path", lambda spark, name: f"{scratch}/{name}")
+    assert getattr(jobs, job)(spark, scratch).count() > 0
+    with_rows = [f for f in os.listdir(f"{scratch}/{job}-checkpoint/sources/0") if f.isdigit()]
+    assert len(with_rows) == 1
