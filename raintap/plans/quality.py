@@ -22,8 +22,9 @@ from raintap.functions.cleaning import (
     validation_count,
     weather_day,
 )
+from raintap.operators.codes import with_codes
 from raintap.plans.records import with_day
-from raintap.sources.tables import RECORD_COLUMNS, RECORD_KEY
+from raintap.sources.tables import RECORD_COLUMNS, RECORD_KEY, SHARED_TEXTS
 from raintap.plans.sql import RECORDS_CTE, with_ctes
 
 # Width of a line code once its lost leading zeros are restored.
@@ -68,11 +69,15 @@ def repeated_weather_dates(weather: DataFrame) -> DataFrame:
 
 def repeated_record_keys(records: DataFrame) -> DataFrame:
     """Record keys present more than once, with their publication versions and distinct counts."""
-    out = records.groupBy(*RECORD_KEY).agg(
+    coded = with_codes(records.select(*RECORD_KEY, "published_at", "nb_vald"), SHARED_TEXTS)
+    key = coded.names(RECORD_KEY)
+    # Sets count what differs within a key; distinct counts side by side would copy every row for each of them.
+    counts, versions = F.collect_set("nb_vald"), F.collect_set("published_at")
+    out = coded.rows.repartition(*key).groupBy(*key).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.countDistinct("published_at").alias("n_versions"),
-        _distinct_with_null("nb_vald").alias("n_counts"))
-    return out.where(F.col("n_rows") >= 2)
+        F.size(versions).cast("bigint").alias("n_versions"),
+        (F.size(counts) + F.max(F.col("nb_vald").isNull().cast("int"))).cast("bigint").alias("n_counts"))
+    return coded.decoded(out.where(F.col("n_rows") >= 2), [*RECORD_KEY, "n_rows", "n_versions", "n_counts"])
 
 
 def exact_duplicate_rows(records: DataFrame) -> DataFrame:
