@@ -82,8 +82,9 @@ def repeated_record_keys(records: DataFrame) -> DataFrame:
 
 def exact_duplicate_rows(records: DataFrame) -> DataFrame:
     """Distinct fact rows occurring more than once (all nine columns equal), with their copies."""
-    out = records.groupBy(*RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    return out.where(F.col("copies") > 1)
+    coded = with_codes(records, (*SHARED_TEXTS, ("file_name",)))
+    out = coded.rows.groupBy(*coded.names(RECORD_COLUMNS)).agg(F.count(F.lit(1)).alias("copies"))
+    return coded.decoded(out.where(F.col("copies") > 1), [*RECORD_COLUMNS, "copies"])
 
 
 def null_profile(records: DataFrame) -> DataFrame:

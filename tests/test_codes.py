@@ -30,3 +30,10 @@ def test_repeated_keys_count_without_copying_rows(spark):
     out = quality.repeated_record_keys(records_df(spark, RECORDS))
     assert rows(out) == [("01/01/2023", "100", "1000", "001", "Bus 1", "NAVIGO", 2, 2, 2), (None, "100", "1000", None, None, None, 2, 1, 1)]
     assert "Expand" not in out._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("report", [quality.exact_duplicate_rows])
+def test_rows_are_grouped_without_labels(spark, report):
+    plan = report(records_df(spark, RECORDS))._jdf.queryExecution().analyzed().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert grouped and not any("libelle_ligne" in line for line in grouped)
