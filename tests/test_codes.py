@@ -5,10 +5,11 @@ import datetime as dt
 import pytest
 
 from raintap.operators.codes import with_codes
-from raintap.plans import quality
+from raintap.operators.merge import TableWriter
+from raintap.plans import maintenance, quality, recovery, revisions, special_days, star_schema
 from raintap.sources.tables import SHARED_TEXTS
 from tests.conftest import rows
-from tests.helpers import record, records_df
+from tests.helpers import record, records_df, weather_df, weather_row
 
 LATER = dt.datetime(2024, 12, 1)
 RECORDS = [
@@ -32,8 +33,27 @@ def test_repeated_keys_count_without_copying_rows(spark):
     assert "Expand" not in out._jdf.queryExecution().optimizedPlan().toString()
 
 
+def _grouped_by_label(df):
+    plan = df._jdf.queryExecution().analyzed().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert grouped
+    return any("libelle_ligne" in line for line in grouped)
+
+
 @pytest.mark.parametrize("report", [quality.exact_duplicate_rows])
 def test_rows_are_grouped_without_labels(spark, report):
-    plan = report(records_df(spark, RECORDS))._jdf.queryExecution().analyzed().toString()
-    grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
-    assert grouped and not any("libelle_ligne" in line for line in grouped)
+    assert not _grouped_by_label(report(records_df(spark, RECORDS)))
+
+
+@pytest.mark.parametrize("report", [])
+def test_current_records_are_found_without_labels(spark, scratch, monkeypatch, report):
+    stored = []
+    for module, step in ((special_days, "cut_lineage"), (star_schema, "store_and_reload")):
+        monkeypatch.setattr(module, step, lambda df, *path: stored.append(df) or df)
+    monkeypatch.setattr(TableWriter, "replace", lambda self, df, partitions: stored.append(df))
+    records, weather = records_df(spark, RECORDS), weather_df(spark, [weather_row("20230101", "2,0")])
+    {"holiday_impact": lambda: special_days.holiday_impact(records),
+     "rain_aftermath": lambda: special_days.rain_aftermath(records, weather),
+     "reporting_star_schema": lambda: star_schema.reporting_star_schema(records, weather, scratch),
+     "upsert_revised_records": lambda: maintenance.upsert_revised_records(records, scratch)}[report]()
+    assert not _grouped_by_label(stored[0])
