@@ -150,7 +150,7 @@ def test_late_rows_boundary_is_strict(spark, scratch):
     assert [(r[0], r[2]) for r in got] == [("after", 1)]
 
 
-@pytest.mark.parametrize("job", ["stream_joined_records", "stream_daily_totals", "stream_late_rows", "stream_latest_records", "stream_rain_study"])
+@pytest.mark.parametrize("job", ["stream_joined_records", "stream_daily_totals", "stream_late_rows", "stream_latest_records", "stream_rain_study", "stream_weekly_windows"])
 def test_small_files_share_a_batch(spark, scratch, monkeypatch, job):
     _all(spark).repartition(6).write.parquet(f"{scratch}/validation_records.parquet")
     weather = weather_df(spark, [weather_row("20230101", "2,0"), weather_row("20230102", "3,0")])
