@@ -75,7 +75,7 @@ def holiday_impact(records: DataFrame) -> DataFrame:
 
     Only current records count. A day with two names counts for both.
     """
-    days = cut_lineage(daily_totals(current_records(records)).select("date_parsed", "total_validations"))
+    days = cut_lineage(daily_totals(current_records(records, ["jour", "nb_vald"])).select("date_parsed", "total_validations"))
     years = {r[0] for r in days.select(F.year("date_parsed")).distinct().collect()}
     # The last Monday of a year may lead to New Year's Day.
     named = holidays(sorted(y for y in years | {y + 1 for y in years} if y < dt.MAXYEAR))
