@@ -94,7 +94,7 @@ def rain_aftermath(records: DataFrame, weather: DataFrame) -> DataFrame:
     One row per rain level and distance in days from the rainy day (0 is that day itself). Only current
     records count, and only dry days make up usual levels. A day near several rainy ones counts for each.
     """
-    days = join_on_day(daily_totals(current_records(records)), weather_by_day(weather).select("weather_day", "mm"))
+    days = join_on_day(daily_totals(current_records(records, ["jour", "nb_vald"])), weather_by_day(weather).select("weather_day", "mm"))
     days = days.select("date_parsed", "total_validations", rain_bucket(F.coalesce("mm", F.lit(0.0))).alias("rain_bucket_id"))
     days = cut_lineage(days.withColumn("dry", F.col("rain_bucket_id") == 0))
     deviations = with_deviation(days, "dry").where("deviation IS NOT NULL").select("date_parsed", "dry", "deviation")
