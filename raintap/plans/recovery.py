@@ -22,7 +22,7 @@ def line_recovery(records: DataFrame, base_year: int = 2019, last_year: int = 20
     ``last_year`` whose twelve months ending with it reach the total of ``base_year``; months without
     records add 0. Lines without validations in ``base_year`` are left out.
     """
-    facts = current_records(records).select(
+    facts = current_records(records, ["jour", "code_stif_ligne", "nb_vald"]).select(
         line_code("code_stif_ligne").alias("line_code"), F.trunc(service_day("jour"), "month").alias("month"),
         validation_count("nb_vald").cast("bigint").alias("n"))
     sums = (facts.where(F.col("line_code").isNotNull() & F.col("month").isNotNull())
