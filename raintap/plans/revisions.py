@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from raintap.functions.cleaning import service_day, validation_count
+from raintap.operators.codes import with_codes
 from raintap.operators.merge import BUCKET, TableWriter
 from raintap.plans.maintenance import BATCH_KEY, REVISION_ORDER, service_month
 from raintap.plans.sql import RECORDS_CTE, with_ctes
-from raintap.sources.tables import RECORD_KEY
+from raintap.sources.tables import RECORD_KEY, SHARED_TEXTS
 
 
 def revision_impact(records: DataFrame) -> DataFrame:
@@ -23,9 +24,12 @@ def revision_impact(records: DataFrame) -> DataFrame:
     version. Where a version repeats a key, its greatest count stands for it.
     """
     n = validation_count("nb_vald").cast("bigint")
-    counts = records.groupBy(*BATCH_KEY, *RECORD_KEY).agg(F.max(n).alias("n"))
+    coded = with_codes(records.select(*BATCH_KEY, *RECORD_KEY, n.alias("n")), SHARED_TEXTS)
+    key = ["file_name", *coded.names(RECORD_KEY)]
+    # Dealt out by file and key, so that neither the grouping nor the window moves the rows again.
+    counts = coded.rows.repartition(*key).groupBy("published_at", *key).agg(F.max("n").alias("n"))
     # One row per version of the file, however often a version repeats the key.
-    versions_of_key = Window.partitionBy("file_name", *RECORD_KEY).orderBy("published_at")
+    versions_of_key = Window.partitionBy(*key).orderBy("published_at")
     counts = counts.withColumn("previous", F.lag("n").over(versions_of_key))
     held = F.col("previous").isNotNull()
     per_version = counts.groupBy(*BATCH_KEY).agg(

@@ -40,7 +40,7 @@ def _grouped_by_label(df):
     return any("libelle_ligne" in line for line in grouped)
 
 
-@pytest.mark.parametrize("report", [quality.exact_duplicate_rows, recovery.line_recovery])
+@pytest.mark.parametrize("report", [quality.exact_duplicate_rows, recovery.line_recovery, revisions.revision_impact])
 def test_rows_are_grouped_without_labels(spark, report):
     assert not _grouped_by_label(report(records_df(spark, RECORDS)))
 
