@@ -45,7 +45,7 @@ def test_rows_are_grouped_without_labels(spark, report):
     assert not _grouped_by_label(report(records_df(spark, RECORDS)))
 
 
-@pytest.mark.parametrize("report", ["upsert_revised_records", "holiday_impact", "rain_aftermath"])
+@pytest.mark.parametrize("report", ["upsert_revised_records", "holiday_impact", "rain_aftermath", "reporting_star_schema"])
 def test_current_records_are_found_without_labels(spark, scratch, monkeypatch, report):
     stored = []
     for module, step in ((special_days, "cut_lineage"), (star_schema, "store_and_reload")):
