@@ -56,6 +56,21 @@ def test_daily_totals_resume_without_double_counting(spark, scratch, landing):
     assert rows(got) == rows(want)
 
 
+def test_daily_totals_parse_each_day_text_once(spark, scratch, monkeypatch):
+    texts = ["01/01/2023"] * 3 + ["31/02/2023", "1/1/2023", None]
+    records_df(spark, [record(t, "001", "Bus 1", "NAVIGO", "2") for t in texts]).write.parquet(f"{scratch}/in/batch=0")
+    plans, run_stream = [], streams.run_stream
+
+    def seen(writer, *args):
+        plans.append(writer._df._jdf.queryExecution().analyzed().toString())
+        run_stream(writer, *args)
+
+    monkeypatch.setattr(streams, "run_stream", seen)
+    got = streams.stream_daily_totals(_source(spark, f"{scratch}/in"), f"{scratch}/daily", f"{scratch}/daily-ckpt")
+    assert rows(got) == [(dt.date(2023, 1, 1), 6, 3), (None, 6, 3)]
+    assert "to_date" not in plans[0]  # the rows are summed before any text is parsed
+
+
 def test_joined_records_appended_once(spark, scratch, landing):
     wx = weather_df(spark, [weather_row("20230101", "2,0"), weather_row("20230101", "3,0")])
     out, ckpt = f"{scratch}/joined", f"{scratch}/joined-ckpt"
