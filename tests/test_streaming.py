@@ -71,6 +71,35 @@ def test_daily_totals_parse_each_day_text_once(spark, scratch, monkeypatch):
     assert "to_date" not in plans[0]  # the rows are summed before any text is parsed
 
 
+def test_late_rows_are_counted_before_any_day_is_parsed(spark, scratch, monkeypatch):
+    days = ["01/01/2023"] * 3 + ["02/01/2023", "31/02/2023", "1/1/2023", None]
+    records_df(spark, [record(d, "001", "Bus 1", "NAVIGO", "2", published=LATE) for d in days]).write.parquet(
+        f"{scratch}/in/batch=0")
+    plans, run_stream = [], streams.run_stream
+
+    def seen(writer, *args):
+        plans.append(writer._df._jdf.queryExecution().analyzed().toString())
+        run_stream(writer, *args)
+
+    monkeypatch.setattr(streams, "run_stream", seen)
+    got = streams.stream_late_rows(_source(spark, f"{scratch}/in"), f"{scratch}/late", f"{scratch}/late-ckpt")
+    assert rows(got) == [("data-rs-2023/f.txt", LATE, 4, dt.date(2023, 1, 1))]
+    assert "to_date" not in plans[0]
+
+
+@pytest.mark.parametrize("job", [streams.stream_daily_totals, streams.stream_late_rows])
+def test_few_groups_take_few_state_partitions(spark, scratch, landing, job):
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "20")
+    try:
+        job(_source(spark, landing), f"{scratch}/out", f"{scratch}/ckpt")
+        assert spark.conf.get(name) == "20"
+    finally:
+        spark.conf.set(name, before)
+    assert len([p for p in os.listdir(f"{scratch}/ckpt/state/0") if p.isdigit()]) == streams.STATE_PARTITIONS
+
+
 def test_joined_records_appended_once(spark, scratch, landing):
     wx = weather_df(spark, [weather_row("20230101", "2,0"), weather_row("20230101", "3,0")])
     out, ckpt = f"{scratch}/joined", f"{scratch}/joined-ckpt"
