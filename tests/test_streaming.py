@@ -87,7 +87,7 @@ def test_late_rows_are_counted_before_any_day_is_parsed(spark, scratch, monkeypa
     assert "to_date" not in plans[0]
 
 
-@pytest.mark.parametrize("job", [streams.stream_daily_totals, streams.stream_late_rows])
+@pytest.mark.parametrize("job", [streams.stream_daily_totals, streams.stream_late_rows, streams.stream_weekly_windows])
 def test_few_groups_take_few_state_partitions(spark, scratch, landing, job):
     name = "spark.sql.shuffle.partitions"
     before = spark.conf.get(name)
